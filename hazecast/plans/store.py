@@ -72,24 +72,50 @@ class FeatureTable:
             raise FileNotFoundError(f"feature table {self.name} v{self.version} has no snapshot yet")
         return self.spark.read.parquet(m["snapshot"])
 
-    def insert(self, batch: DataFrame) -> DataFrame:
-        """Upsert ``batch`` by primary key into a new snapshot; return the stored table."""
-        dup = batch.groupBy(*self.primary_key).count().where(F.col("count") > 1).limit(1).count()
+    def _staged(self, batch: DataFrame) -> DataFrame:
+        """Write the batch once, reject repeated keys, and return the written copy."""
+        staging = f"{self.folder}/staging/{uuid.uuid4().hex}"
+        batch.write.parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        dup = staged.groupBy(*self.primary_key).count().where(F.col("count") > 1).limit(1).count()
         if dup:
             raise DuplicateKeyError(f"batch repeats a key of {self.primary_key}")
+        return staged
+
+    def _publish(self, merged: DataFrame, current: dict | None) -> DataFrame:
+        seq = (current["sequence"] if current else 0) + 1
+        snapshot = f"{self.folder}/snapshots/{seq:010d}-{uuid.uuid4().hex}"
+        merged.sortWithinPartitions(*self.primary_key).write.parquet(snapshot)
+        _commit(self.spark, self.folder, self._entry(seq, snapshot))
+        return self.spark.read.parquet(snapshot)
+
+    def insert(self, batch: DataFrame) -> DataFrame:
+        """Upsert ``batch`` by primary key into a new snapshot; return the stored table."""
+        staged = self._staged(batch)
         current = self.manifest()
         if current is not None and current.get("snapshot"):
             old = self.spark.read.parquet(current["snapshot"])
-            merged = old.join(batch.select(*self.primary_key), self.primary_key, "left_anti").unionByName(
-                batch.select(*old.columns)
+            merged = old.join(staged.select(*self.primary_key), self.primary_key, "left_anti").unionByName(
+                staged.select(*old.columns)
             )
         else:
-            merged = batch
-        seq = (current["sequence"] if current else 0) + 1
-        snapshot = f"{self.folder}/snapshots/{seq:010d}-{uuid.uuid4().hex}"
-        merged.repartition(*self.primary_key[:1]).sortWithinPartitions(*self.primary_key).write.parquet(snapshot)
-        _commit(self.spark, self.folder, self._entry(seq, snapshot))
-        return self.spark.read.parquet(snapshot)
+            merged = staged
+        return self._publish(merged, current)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
+        """Replace every stored row of the given groups (e.g. sensors) with ``rows``.
+
+        Rows of those groups missing from ``rows`` are deleted; other groups are
+        untouched. ``groups`` holds the group columns, a prefix of the key.
+        """
+        staged = self._staged(rows)
+        current = self.manifest()
+        if current is not None and current.get("snapshot"):
+            old = self.spark.read.parquet(current["snapshot"])
+            merged = old.join(groups, groups.columns, "left_anti").unionByName(staged.select(*old.columns))
+        else:
+            merged = staged
+        return self._publish(merged, current)
 
     def _entry(self, seq: int, snapshot: str | None) -> dict:
         return {

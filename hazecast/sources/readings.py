@@ -34,21 +34,33 @@ def quarantined_lines(chunks: DataFrame) -> DataFrame:
     return _with_parsed_times(chunks).where(_bad_time()).drop("_utc", "_local")
 
 
-def consolidate_readings(chunks: DataFrame) -> DataFrame:
+# Columns that keep a consolidated reading's line as landed, for comparing lines later.
+TEXT_COLUMNS = ["utc_text", "local_text", "pm25_landed"]
+
+
+def consolidate_readings(chunks: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per distinct landed line with parsed times and NaN read as null.
 
     Columns: location_id, sensor_id, datetime_utc TIMESTAMP,
     datetime_local TIMESTAMP_NTZ, pm25 DOUBLE. Out-of-range values stay; they
-    are judged when converted to an index.
+    are judged when converted to an index. With ``keep_text`` the landed texts
+    and value are kept as well (TEXT_COLUMNS), so that lines arriving later can
+    be compared as landed.
     """
     lines = _with_parsed_times(chunks.select(*LINE_COLUMNS)).where(~_bad_time())
     distinct = lines.dropDuplicates(LINE_COLUMNS)
+    text = (
+        [F.col("datetime_utc").alias("utc_text"), F.col("datetime_local").alias("local_text"), F.col("pm25").alias("pm25_landed")]
+        if keep_text
+        else []
+    )
     return distinct.select(
         "location_id",
         "sensor_id",
         F.col("_utc").alias("datetime_utc"),
         F.col("_local").alias("datetime_local"),
         F.nanvl("pm25", F.lit(None).cast("double")).alias("pm25"),
+        *text,
     )
 
 
