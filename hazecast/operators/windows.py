@@ -19,19 +19,19 @@ from hazecast.functions.timeparse import epoch_micros
 HOUR_MICROS = 3_600_000_000
 
 
-def series_window(keys: list[str], ts: str):
-    """``Window.partitionBy(*keys).orderBy(ts)``; with no keys one global series."""
+def series_window(keys: list[str], ts: str | list[str]):
+    """``Window.partitionBy(*keys).orderBy(*ts)``; with no keys one global series."""
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    return w.orderBy(ts)
+    return w.orderBy(*([ts] if isinstance(ts, str) else ts))
 
 
-def lag_columns(col: str, keys: list[str], ts: str, lags=(1, 3, 6, 12, 24)) -> list[Column]:
+def lag_columns(col: str, keys: list[str], ts: str | list[str], lags=(1, 3, 6, 12, 24)) -> list[Column]:
     """``{col}_lag_k``: the value k rows earlier, null when fewer rows precede."""
     w = series_window(keys, ts)
     return [F.lag(col, k).over(w).alias(f"{col}_lag_{k}") for k in lags]
 
 
-def rolling_columns(col: str, keys: list[str], ts: str, sizes=(6, 12, 24)) -> list[Column]:
+def rolling_columns(col: str, keys: list[str], ts: str | list[str], sizes=(6, 12, 24)) -> list[Column]:
     """``{col}_mean_n`` and ``{col}_std_n`` over the current row and n-1 before it.
 
     Null until the frame holds n values; the standard deviation is the sample
@@ -46,7 +46,7 @@ def rolling_columns(col: str, keys: list[str], ts: str, sizes=(6, 12, 24)) -> li
     return out
 
 
-def lead_column(col: str, keys: list[str], ts: str, steps: int = 72, name: str = "target_aqi") -> Column:
+def lead_column(col: str, keys: list[str], ts: str | list[str], steps: int = 72, name: str = "target_aqi") -> Column:
     """The value ``steps`` rows later, null when fewer rows follow."""
     return F.lead(col, steps).over(series_window(keys, ts)).alias(name)
 
@@ -88,7 +88,7 @@ def repeated_time_guard(keys: list[str], ts: str) -> Column:
     ).otherwise(F.lit(True))
 
 
-def row_ordinal(keys: list[str], ts: str, name: str = "position") -> Column:
+def row_ordinal(keys: list[str], ts: str | list[str], name: str = "position") -> Column:
     """Dense zero-based position in the series."""
     return (F.row_number().over(series_window(keys, ts)) - 1).cast("long").alias(name)
 

@@ -30,8 +30,10 @@ _TIME = "_t"
 # Window order key: time in microseconds times ORDER_SCALE plus the number of
 # missing weather measures. A location's weather can hold two rows for one hour
 # (one landing with a missing measure); the series then repeats that hour and
-# the more complete row comes first. Both rows carry the same reading and AQI.
+# the more complete row comes first, then the measures decide. Both rows carry
+# the same reading and AQI, so hourly labels do not depend on this order.
 ORDER_SCALE = 8
+ROW_ORDER = [_ORDER] + WEATHER_MEASURES
 
 
 def _ordered(indexed: DataFrame) -> DataFrame:
@@ -48,8 +50,8 @@ def _with_lookup(df: DataFrame, horizons: int) -> DataFrame:
 def _feature_columns() -> list:
     return (
         calendar_parts(TS)
-        + lag_columns("aqi", KEYS, _ORDER, LAGS)
-        + rolling_columns("aqi", KEYS, _ORDER, ROLLING)
+        + lag_columns("aqi", KEYS, ROW_ORDER, LAGS)
+        + rolling_columns("aqi", KEYS, ROW_ORDER, ROLLING)
     )
 
 
@@ -73,7 +75,7 @@ def single_target(indexed: DataFrame, steps: int = HORIZONS) -> DataFrame:
     wide = df.select(
         *indexed.columns,
         *_feature_columns(),
-        lead_column("aqi", KEYS, _ORDER, steps, "target_aqi"),
+        lead_column("aqi", KEYS, ROW_ORDER, steps, "target_aqi"),
     )
     return complete_rows(wide)
 
@@ -86,12 +88,13 @@ def labels(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
 
 def features_and_labels(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
     """Base features and hourly labels in one pass, before the complete-row filter."""
-    df = _with_lookup(_ordered(indexed), horizons)
-    return df.select(
-        *indexed.columns,
-        *_feature_columns(),
-        labels_from_lookup("_lookup", _TIME, horizons).alias("target_aqi"),
-    )
+    # Row-ordered features first: the label window, ordered by a prefix of the
+    # same key, then reuses their sort.
+    df = _ordered(indexed)
+    featured = df.select(*indexed.columns, _TIME, _ORDER, *_feature_columns())
+    labelled = _with_lookup(featured, horizons)
+    cols = indexed.columns + [c for c in featured.columns if c not in indexed.columns and c not in (_TIME, _ORDER)]
+    return labelled.select(*cols, labels_from_lookup("_lookup", _TIME, horizons).alias("target_aqi"))
 
 
 def multi_horizon(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
@@ -170,7 +173,7 @@ def series_positions(spark: SparkSession, root: str) -> DataFrame:
     return df.select(
         "sensor_id",
         TS,
-        row_ordinal(KEYS, _ORDER, "position"),
+        row_ordinal(KEYS, ROW_ORDER, "position"),
         F.count(F.lit(1)).over(whole).alias("n"),
     )
 

@@ -125,6 +125,7 @@ def first_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` indexed observations of each series in local-time order."""
     from pyspark.sql import Window
 
-    w = Window.partitionBy("sensor_id").orderBy("datetime_local")
+    missing = sum(F.col(c).isNull().cast("int") for c in WEATHER_MEASURES)
+    w = Window.partitionBy("sensor_id").orderBy("datetime_local", missing, *WEATHER_MEASURES)
     obs = indexed_observations(spark, root)
     return obs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")

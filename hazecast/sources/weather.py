@@ -17,8 +17,14 @@ from hazecast.schemas import WEATHER_MEASURES, WEATHER_VARIABLES
 
 WEATHER_COLUMNS = ["location_id", "datetime_local"] + WEATHER_MEASURES
 
-_MEASURE_ARRAYS = [F.col(f"hourly.{src}") for src, _ in WEATHER_VARIABLES]
-_TIME_ARRAY = F.col("hourly.time")
+
+
+def _measure_arrays() -> list[F.Column]:
+    return [F.col(f"hourly.{src}") for src, _ in WEATHER_VARIABLES]
+
+
+def _time_array() -> F.Column:
+    return F.col("hourly.time")
 
 
 def _size_or_null(arr: F.Column) -> F.Column:
@@ -26,16 +32,16 @@ def _size_or_null(arr: F.Column) -> F.Column:
 
 
 def _missing() -> F.Column:
-    cond = F.col("hourly").isNull() | _TIME_ARRAY.isNull()
-    for arr in _MEASURE_ARRAYS:
+    cond = F.col("hourly").isNull() | _time_array().isNull()
+    for arr in _measure_arrays():
         cond = cond | arr.isNull()
     return cond
 
 
 def _lengths_differ() -> F.Column:
-    n = F.size(_TIME_ARRAY)
+    n = F.size(_time_array())
     cond = F.lit(False)
-    for arr in _MEASURE_ARRAYS:
+    for arr in _measure_arrays():
         cond = cond | (F.size(arr) != n)
     return cond
 
@@ -52,7 +58,7 @@ def invalid_payloads(payloads: DataFrame) -> DataFrame:
     'length'; time_len is the time array's length; min_len and max_len are the
     shortest and longest measure arrays, null arrays ignored.
     """
-    sizes = [_size_or_null(a) for a in _MEASURE_ARRAYS]
+    sizes = [_size_or_null(a) for a in _measure_arrays()]
     bad = payloads.where(~F.coalesce(is_valid_payload(), F.lit(False))).distinct()
     return bad.select(
         "location_id",
@@ -60,7 +66,7 @@ def invalid_payloads(payloads: DataFrame) -> DataFrame:
         "end_date",
         "landed_at",
         F.when(_missing(), F.lit("missing")).otherwise(F.lit("length")).alias("reason"),
-        _size_or_null(_TIME_ARRAY).alias("time_len"),
+        _size_or_null(_time_array()).alias("time_len"),
         F.least(*sizes).alias("min_len"),
         F.greatest(*sizes).alias("max_len"),
     )
@@ -73,7 +79,7 @@ def unzip_hourly(payloads: DataFrame) -> DataFrame:
     nulls and invent readings.
     """
     valid = payloads.where(F.coalesce(is_valid_payload(), F.lit(False)))
-    exploded = valid.select("location_id", "hourly", F.posexplode(_TIME_ARRAY).alias("_pos", "_time"))
+    exploded = valid.select("location_id", "hourly", F.posexplode(_time_array()).alias("_pos", "_time"))
     return exploded.select(
         "location_id",
         wall_clock("_time").alias("datetime_local"),
