@@ -51,32 +51,26 @@ def lead_column(col: str, keys: list[str], ts: str | list[str], steps: int = 72,
     return F.lead(col, steps).over(series_window(keys, ts)).alias(name)
 
 
-def hourly_lookup(col: str, keys: list[str], order: str, time_micros: str, horizons: int = 72, scale: int = 1) -> Column:
-    """Map from time (microseconds) to ``col`` over the next ``horizons`` hours of the series.
-
-    ``order`` is the window order, ``time_micros * scale`` plus a tie-break
-    below ``scale`` (``scale`` 1 when times never repeat). Rows repeating a
-    time with one value count once; a time with two different values raises
-    an error.
-    """
-    t = F.col(time_micros)
-    lo = scale * HOUR_MICROS - (scale - 1)
-    hi = scale * horizons * HOUR_MICROS + (scale - 1)
-    ahead = series_window(keys, order).rangeBetween(lo, hi)
-    entries = F.array_distinct(F.collect_list(F.struct(t.alias("k"), F.col(col).alias("v"))).over(ahead))
-    return F.map_from_entries(entries)
-
-
-def labels_from_lookup(lookup: str, time_micros: str, horizons: int = 72) -> Column:
-    """Array whose element h is the lookup's value at exactly t + h hours, else null.
-
-    The lookup column is referenced once per horizon, so Spark evaluates it
-    once per row instead of once per horizon.
+def hourly_labels(
+    col: str, keys: list[str], order: str, horizons: int = 72, scale: int = 1, spread: int = 0
+) -> list[Column]:
+    """Columns 1..horizons: ``col`` of the series row at exactly t + h hours, else null.
+
+    ``order`` is the window order key: the time in microseconds times
+    ``scale`` plus a tie-break in [0, spread] (``scale`` 1 and ``spread`` 0 when
+    times never repeat; otherwise ``scale`` > 2 * spread + 1). The frame of
+    horizon h spans exactly the keys of time t + h hours, so each label is a
+    window function of its own and all of them are computed in the same pass
+    as the other features. Rows repeating a time carry one value.
     """
-    t = F.col(time_micros)
-    return F.array(
-        *[F.try_element_at(F.col(lookup), t + F.lit(h * HOUR_MICROS)) for h in range(1, horizons + 1)]
-    )
+    if spread and scale <= 2 * spread + 1:
+        raise ValueError("scale must exceed 2 * spread + 1")
+    w = series_window(keys, order)
+    out = []
+    for h in range(1, horizons + 1):
+        centre = scale * h * HOUR_MICROS
+        out.append(F.first(col).over(w.rangeBetween(centre - spread, centre + spread)))
+    return out
 
 
 def repeated_time_guard(keys: list[str], ts: str) -> Column:

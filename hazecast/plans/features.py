@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.timeparse import calendar_parts, epoch_micros
 from hazecast.operators.windows import (
     hourly_gaps,
-    hourly_lookup,
-    labels_from_lookup,
+    hourly_labels,
     lag_columns,
     lead_column,
     rolling_columns,
@@ -32,7 +31,8 @@ _TIME = "_t"
 # (one landing with a missing measure); the series then repeats that hour and
 # the more complete row comes first, then the measures decide. Both rows carry
 # the same reading and AQI, so hourly labels do not depend on this order.
-ORDER_SCALE = 8
+ORDER_SCALE = 16
+ORDER_SPREAD = len(WEATHER_MEASURES)
 ROW_ORDER = [_ORDER] + WEATHER_MEASURES
 
 
@@ -43,8 +43,8 @@ def _ordered(indexed: DataFrame) -> DataFrame:
     )
 
 
-def _with_lookup(df: DataFrame, horizons: int) -> DataFrame:
-    return df.withColumn("_lookup", hourly_lookup("aqi", KEYS, _ORDER, _TIME, horizons, ORDER_SCALE))
+def _label_array(horizons: int) -> F.Column:
+    return F.array(*hourly_labels("aqi", KEYS, _ORDER, horizons, ORDER_SCALE, ORDER_SPREAD))
 
 
 def _feature_columns() -> list:
@@ -82,19 +82,17 @@ def single_target(indexed: DataFrame, steps: int = HORIZONS) -> DataFrame:
 
 def labels(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
     """sensor_id, datetime_local and the array of AQI at exactly +1..+horizons hours."""
-    df = _with_lookup(_ordered(indexed), horizons)
-    return df.select("sensor_id", TS, labels_from_lookup("_lookup", _TIME, horizons).alias("target_aqi"))
+    return _ordered(indexed).select("sensor_id", TS, _label_array(horizons).alias("target_aqi"))
 
 
 def features_and_labels(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
     """Base features and hourly labels in one pass, before the complete-row filter."""
-    # Row-ordered features first: the label window, ordered by a prefix of the
-    # same key, then reuses their sort.
+    # Row-ordered features first: the label frames, ordered by a prefix of the
+    # same key, then reuse their sort.
     df = _ordered(indexed)
-    featured = df.select(*indexed.columns, _TIME, _ORDER, *_feature_columns())
-    labelled = _with_lookup(featured, horizons)
-    cols = indexed.columns + [c for c in featured.columns if c not in indexed.columns and c not in (_TIME, _ORDER)]
-    return labelled.select(*cols, labels_from_lookup("_lookup", _TIME, horizons).alias("target_aqi"))
+    featured = df.select(*indexed.columns, _ORDER, *_feature_columns())
+    cols = [c for c in featured.columns if c != _ORDER]
+    return featured.select(*cols, _label_array(horizons).alias("target_aqi"))
 
 
 def multi_horizon(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
