@@ -104,6 +104,19 @@ def multi_horizon(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
     return complete_rows(features_and_labels(indexed, horizons), ("target_aqi",))
 
 
+def spread_labels(df: DataFrame, col: str = "target_aqi", horizons: int = HORIZONS) -> DataFrame:
+    """The label array as columns ``{col}_1`` .. ``{col}_{horizons}``, in one select."""
+    rest = [c for c in df.columns if c != col]
+    return df.select(*rest, *[F.col(col)[h - 1].alias(f"{col}_{h}") for h in range(1, horizons + 1)])
+
+
+def select_by_prefix(df: DataFrame, prefix: str = "target_aqi_") -> DataFrame:
+    """The columns whose name starts with ``prefix`` followed by a number (labels, not ``target_aqi``)."""
+    import re
+
+    return df.select(df.colRegex(f"`{re.escape(prefix)}[0-9]+`"))
+
+
 def write_feature_table(df: DataFrame, path: str) -> None:
     """Write the training table ordered by sensor and local time, replacing it."""
     df.orderBy("sensor_id", TS).write.mode("overwrite").parquet(path)

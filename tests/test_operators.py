@@ -225,3 +225,12 @@ def test_schema_types_are_declared():
 
     assert isinstance(schemas.READING_CHUNKS["datetime_utc"].dataType, T.StringType)
     assert len(schemas.VIEW_FEATURES) == 26
+
+
+def test_spread_and_select_labels(spark):
+    from hazecast.plans.features import select_by_prefix, spread_labels
+
+    df = spark.createDataFrame([(1, 5, [1, 2, 3])], "k long, target_aqi_x int, target_aqi array<int>")
+    wide = spread_labels(df, horizons=3)
+    assert wide.columns == ["k", "target_aqi_x", "target_aqi_1", "target_aqi_2", "target_aqi_3"]
+    assert select_by_prefix(wide).columns == ["target_aqi_1", "target_aqi_2", "target_aqi_3"]
