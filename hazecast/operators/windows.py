@@ -73,15 +73,6 @@ def hourly_labels(
     return out
 
 
-def repeated_time_guard(keys: list[str], ts: str) -> Column:
-    """Raises when a series repeats a time; otherwise true."""
-    prev = F.lag(ts, 1).over(series_window(keys, ts))
-    return F.when(
-        prev == F.col(ts),
-        F.raise_error(F.concat(F.lit("series repeats a time: "), F.col(ts).cast("string"))),
-    ).otherwise(F.lit(True))
-
-
 def row_ordinal(keys: list[str], ts: str | list[str], name: str = "position") -> Column:
     """Dense zero-based position in the series."""
     return (F.row_number().over(series_window(keys, ts)) - 1).cast("long").alias(name)

@@ -1,23 +1,32 @@
 """Versioned offline feature tables and feature views on plain Parquet.
 
-A feature table lives in ``<root>/<name>/v<version>/``. Every insert writes a
-complete new snapshot folder and only then a new manifest entry naming it, so
-a reader always sees the last fully written snapshot and a stop in the middle
-of an insert leaves the previous one current. Manifest entries are one-row
-JSON tables in numbered folders; the highest committed number is current.
-Inserts replace stored rows of the same primary key and add the others; a
-batch that repeats a key is rejected. A single writer per table is assumed.
+A feature table lives in ``<root>/<name>/v<version>/``. Its rows are spread
+over a fixed number of buckets by a hash of the first key column, and a
+snapshot is the list of one folder per bucket. An insert rewrites only the
+buckets its rows fall in (in one job, into new folders) and then commits a new
+manifest entry that points those buckets at the new folders and keeps the
+others, so a reader always sees the last fully written snapshot, a stop in the
+middle of an insert leaves the previous one current, and the cost of an insert
+grows with the buckets it touches, not with the table. Manifest entries are
+one-row JSON tables in numbered folders; the highest committed number is
+current. Inserts replace stored rows of the same primary key and add the
+others; a batch that repeats a key is rejected. A single writer per table is
+assumed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MANIFEST = "_manifest"
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 32
 
 
 class DuplicateKeyError(ValueError):
@@ -61,70 +70,85 @@ class FeatureTable:
     version: int
     primary_key: list[str]
     event_time: str
+    buckets: int = DEFAULT_BUCKETS
 
     def manifest(self) -> dict | None:
         return _latest(self.spark, self.folder)
 
+    def _bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.primary_key[0])), F.lit(self.buckets)).cast("int")
+
     def read(self) -> DataFrame:
         """The current snapshot."""
         m = self.manifest()
-        if m is None or not m.get("snapshot"):
+        if m is None or not m.get("schema"):
             raise FileNotFoundError(f"feature table {self.name} v{self.version} has no snapshot yet")
-        return self.spark.read.parquet(m["snapshot"])
+        paths = [p for p in json.loads(m["paths"]) if p]
+        schema = T.StructType.fromJson(json.loads(m["schema"]))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _staged(self, batch: DataFrame) -> DataFrame:
-        """Write the batch once, reject repeated keys, and return the written copy."""
+        """Write the batch once by bucket, reject repeated keys, and return the written copy."""
         staging = f"{self.folder}/staging/{uuid.uuid4().hex}"
-        batch.write.parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        bucketed = batch.withColumn(BUCKET, self._bucket_of())
+        bucketed.write.partitionBy(BUCKET).parquet(staging)
+        staged = self.spark.read.schema(bucketed.schema).parquet(staging)
         dup = staged.groupBy(*self.primary_key).count().where(F.col("count") > 1).limit(1).count()
         if dup:
             raise DuplicateKeyError(f"batch repeats a key of {self.primary_key}")
         return staged
 
-    def _publish(self, merged: DataFrame, current: dict | None) -> DataFrame:
+    def _rewrite(self, staged: DataFrame, remove: DataFrame, remove_on: list[str], touched_from: DataFrame) -> DataFrame:
+        """Rewrite the touched buckets: stored rows minus ``remove``, plus the staged batch."""
+        current = self.manifest()
+        columns = [c for c in staged.columns if c != BUCKET]
+        paths = json.loads(current["paths"]) if current and current.get("schema") else [""] * self.buckets
+        # At most one entry per bucket reaches the driver.
+        touched = sorted(r[0] for r in touched_from.select(BUCKET).distinct().collect())
+        old_paths = [paths[b] for b in touched if paths[b]]
+        merged = staged.select(*columns, BUCKET)
+        if old_paths:
+            old = self.spark.read.parquet(*old_paths).select(*columns).withColumn(BUCKET, self._bucket_of())
+            merged = old.join(remove, remove_on, "left_anti").unionByName(merged)
         seq = (current["sequence"] if current else 0) + 1
-        snapshot = f"{self.folder}/snapshots/{seq:010d}-{uuid.uuid4().hex}"
-        merged.sortWithinPartitions(*self.primary_key).write.parquet(snapshot)
-        _commit(self.spark, self.folder, self._entry(seq, snapshot))
-        return self.spark.read.parquet(snapshot)
+        target = f"{self.folder}/data/{seq:010d}-{uuid.uuid4().hex}"
+        merged.repartition(BUCKET).sortWithinPartitions(*self.primary_key).write.partitionBy(BUCKET).parquet(target)
+        stored = self.spark.read.schema(merged.schema).parquet(target)
+        written = {r[0] for r in stored.select(BUCKET).distinct().collect()} if touched else set()
+        for b in touched:
+            paths[b] = f"{target}/{BUCKET}={b}" if b in written else ""
+        _commit(self.spark, self.folder, self._entry(seq, paths, staged.select(*columns).schema))
+        return self.read()
 
     def insert(self, batch: DataFrame) -> DataFrame:
         """Upsert ``batch`` by primary key into a new snapshot; return the stored table."""
         staged = self._staged(batch)
-        current = self.manifest()
-        if current is not None and current.get("snapshot"):
-            old = self.spark.read.parquet(current["snapshot"])
-            merged = old.join(staged.select(*self.primary_key), self.primary_key, "left_anti").unionByName(
-                staged.select(*old.columns)
-            )
-        else:
-            merged = staged
-        return self._publish(merged, current)
+        return self._rewrite(staged, staged.select(*self.primary_key), self.primary_key, staged)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """Replace every stored row of the given groups (e.g. sensors) with ``rows``.
 
-        Rows of those groups missing from ``rows`` are deleted; other groups are
-        untouched. ``groups`` holds the group columns, a prefix of the key.
+        Rows of those groups missing from ``rows`` are deleted (a group left
+        without rows empties its old rows too); other groups are untouched.
+        ``groups`` holds the group columns, a prefix of the key starting with
+        the bucketing column.
         """
         staged = self._staged(rows)
-        current = self.manifest()
-        if current is not None and current.get("snapshot"):
-            old = self.spark.read.parquet(current["snapshot"])
-            merged = old.join(groups, groups.columns, "left_anti").unionByName(staged.select(*old.columns))
-        else:
-            merged = staged
-        return self._publish(merged, current)
-
-    def _entry(self, seq: int, snapshot: str | None) -> dict:
+        marks = groups.withColumn(BUCKET, self._bucket_of()).select(BUCKET).unionByName(staged.select(BUCKET))
+        return self._rewrite(staged, groups, groups.columns, marks)
+
+    def _entry(self, seq: int, paths: list[str] | None, schema: T.StructType | None) -> dict:
         return {
             "name": self.name,
             "version": self.version,
             "primary_key": ",".join(self.primary_key),
             "event_time": self.event_time,
+            "buckets": self.buckets,
             "sequence": seq,
-            "snapshot": snapshot or "",
+            "paths": json.dumps(paths or []),
+            "schema": schema.json() if schema is not None else "",
         }
 
 
@@ -136,7 +160,7 @@ def feature_table(
     table = FeatureTable(spark, folder, name, version, list(primary_key), event_time)
     current = table.manifest()
     if current is None:
-        _commit(spark, folder, table._entry(0, None))
+        _commit(spark, folder, table._entry(0, None, None))
     else:
         stored_key = current["primary_key"].split(",")
         if stored_key != list(primary_key) or current["event_time"] != event_time:

@@ -234,3 +234,13 @@ def test_spread_and_select_labels(spark):
     wide = spread_labels(df, horizons=3)
     assert wide.columns == ["k", "target_aqi_x", "target_aqi_1", "target_aqi_2", "target_aqi_3"]
     assert select_by_prefix(wide).columns == ["target_aqi_1", "target_aqi_2", "target_aqi_3"]
+
+
+def test_feature_table_replace_groups_deletes_and_keeps_others(spark, scratch):
+    table = S.feature_table(spark, scratch, "g", 1, ["g", "k"], "k")
+    table.insert(spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "a", 3.0), (3, "a", 4.0)], "g long, k string, v double"))
+    table.replace_groups(spark.createDataFrame([(1,), (3,)], "g long"), spark.createDataFrame([(1, "c", 9.0)], "g long, k string, v double"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "c", 9.0), (2, "a", 3.0)]
+    empty = spark.createDataFrame([], "g long, k string, v double")
+    table.replace_groups(spark.createDataFrame([(1,)], "g long"), empty)
+    assert sorted(map(tuple, table.read().collect())) == [(2, "a", 3.0)]
