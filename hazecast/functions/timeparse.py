@@ -39,8 +39,9 @@ def wall_clock(text: Column | str) -> Column:
 def parse_mixed_timestamp(text: Column | str, formats=(), kind: str = "timestamp_ntz") -> Column:
     """First successful parse among ISO text and the given datetime patterns."""
     t = as_column(text)
-    parser = F.try_to_timestamp_ntz if kind == "timestamp_ntz" else F.try_to_timestamp
-    tries = [t.try_cast(kind)] + [parser(t, F.lit(fmt)) for fmt in formats]
+    # A zone-less pattern parses in the session zone; casting back to a wall
+    # clock in the same zone keeps the clock reading.
+    tries = [t.try_cast(kind)] + [F.try_to_timestamp(t, F.lit(fmt)).cast(kind) for fmt in formats]
     return F.coalesce(*tries)
 
 

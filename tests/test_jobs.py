@@ -68,3 +68,30 @@ def test_approximate_quartiles_within_rank_error(spark):
             assert ranks, f"{name} quartile {q} is not a value of the column"
             assert min(abs(i - target) for i in ranks) <= 0.01 * n
     aligned.unpersist()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, scratch):
+    root = data_dir("odd")
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Karachi"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            features.multi_horizon_features(spark, root).write.parquet(f"{scratch}/{zone.replace('/', '_')}")
+            ingest.chunk_file_inventory(spark, root).write.parquet(f"{scratch}/inv_{zone.replace('/', '_')}")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    _same(spark.read.parquet(f"{scratch}/UTC"), spark.read.parquet(f"{scratch}/Asia_Karachi"))
+    _same(spark.read.parquet(f"{scratch}/inv_UTC"), spark.read.parquet(f"{scratch}/inv_Asia_Karachi"))
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    root = data_dir("odd")
+    original = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = features.multi_horizon_features(spark, root).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = features.multi_horizon_features(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", original)
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)

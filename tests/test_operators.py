@@ -244,3 +244,31 @@ def test_feature_table_replace_groups_deletes_and_keeps_others(spark, scratch):
     empty = spark.createDataFrame([], "g long, k string, v double")
     table.replace_groups(spark.createDataFrame([(1,)], "g long"), empty)
     assert sorted(map(tuple, table.read().collect())) == [(2, "a", 3.0)]
+
+
+def test_csv_chunk_round_trip_aligned_by_name(spark, scratch):
+    from hazecast.sources.landed import read_csv, read_csv_folder, union_chunks, write_chunks, write_csv
+
+    a = spark.createDataFrame([("2024_01", "2024-01-01T00:00:00Z", 1.5)], "chunk string, datetime_utc string, pm25 double")
+    b = spark.createDataFrame([(2.5, "2024-02-01T00:00:00Z", "2024_02")], "pm25 double, datetime_utc string, chunk string")
+    both = union_chunks([a, b.select("pm25", "datetime_utc", "chunk")])
+    assert sorted(r["chunk"] for r in both.collect()) == ["2024_01", "2024_02"]
+    missing = union_chunks([a, spark.createDataFrame([("2024_03",)], "chunk string")])
+    assert missing.where("chunk = '2024_03'").first()["pm25"] is None
+    write_chunks(both, f"{scratch}/chunks", "chunk", fmt="csv")
+    write_chunks(b.withColumn("pm25", F.lit(9.0)), f"{scratch}/chunks", "chunk", fmt="csv")
+    again = spark.read.option("header", False).csv(f"{scratch}/chunks")
+    assert again.count() == 2
+    write_csv(a.select("datetime_utc", "pm25"), f"{scratch}/flat")
+    schema = "datetime_utc string, pm25 double"
+    assert read_csv(spark, f"{scratch}/flat", schema).first()["pm25"] == 1.5
+    folder = read_csv_folder(spark, f"{scratch}/flat", "*.csv", schema)
+    assert folder.first()["source_file"].endswith(".csv")
+
+
+def test_mixed_timestamp_formats(spark):
+    from hazecast.functions.timeparse import parse_mixed_timestamp
+
+    df = spark.createDataFrame([("2024-01-01T05:00:00",), ("01/02/2024 05:00",), ("nonsense",)], "s string")
+    out = [r[0] for r in df.select(parse_mixed_timestamp("s", ["MM/dd/yyyy HH:mm"])).collect()]
+    assert out == [dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 2, 5), None]
