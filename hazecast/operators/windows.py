@@ -73,6 +73,26 @@ def hourly_labels(
     return out
 
 
+def global_positions(df: DataFrame, ts: str, partitions: int | None = None, name: str = "position") -> DataFrame:
+    """Zero-based position of every row of one unkeyed series, ordered by ``ts``.
+
+    A window without keys would move the whole series into one task. Instead
+    the rows are range-partitioned by time and numbered inside their
+    partition; each partition's offset is the row count of the partitions
+    before it, taken from a table with one row per partition.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, F.col(ts)).sortWithinPartitions(ts)
+    ids = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    ids = ids.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return ids.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name)
+    )
+
+
 def row_ordinal(keys: list[str], ts: str | list[str], name: str = "position") -> Column:
     """Dense zero-based position in the series."""
     return (F.row_number().over(series_window(keys, ts)) - 1).cast("long").alias(name)

@@ -272,3 +272,14 @@ def test_mixed_timestamp_formats(spark):
     df = spark.createDataFrame([("2024-01-01T05:00:00",), ("01/02/2024 05:00",), ("nonsense",)], "s string")
     out = [r[0] for r in df.select(parse_mixed_timestamp("s", ["MM/dd/yyyy HH:mm"])).collect()]
     assert out == [dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 2, 5), None]
+
+
+def test_global_positions_match_a_single_window(spark):
+    from pyspark.sql import Window
+
+    from hazecast.operators.windows import global_positions
+
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("t"), F.lit(1).alias("v"))
+    got = global_positions(df, "t", partitions=7).select("t", "position")
+    want = df.select("t", (F.row_number().over(Window.orderBy("t")) - 1).cast("long").alias("position"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
