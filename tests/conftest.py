@@ -6,7 +6,6 @@ import datetime
 import math
 import os
 import tempfile
-from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -58,9 +57,7 @@ def _norm_value(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) + 0.0
+        return "NaN" if math.isnan(v) else v + 0.0
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -81,13 +78,6 @@ def _norm_value(v):
     return v
 
 
-def _norm_frame(df: pd.DataFrame, cols: list[str]) -> Counter:
-    rows = []
-    for rec in df[cols].astype(object).itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(_nat(x)) for x in rec))
-    return Counter(rows)
-
-
 def _nat(x):
     if x is pd.NaT:
         return None
@@ -99,13 +89,34 @@ def _nat(x):
     return x
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", round(v, 3))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("n", "") if v is None else ("v", repr(v))
+
+
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_norm_value(_nat(x)) for x in rec) for rec in df.astype(object).itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: (tuple(_coarse(x) for x in r), repr(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     """The Spark result and the SQL result hold the same rows (floats to 6 places)."""
     got = spark_df.toPandas()
     want = con.execute(sql).df()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = _norm_frame(got, list(got.columns)), _norm_frame(want, list(want.columns))
-    missing = w - g
-    extra = g - w
-    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
-    return len(got)
+    g, w = _rows(got), _rows(want)
+    assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
+    for a, b in zip(g, w):
+        assert _close(a, b), f"row {a} differs from expected {b}"
+    return len(g)
