@@ -209,7 +209,7 @@ page_results AS (
   SELECT sensor_id, chunk_start, unnest(results) AS r FROM flagged_pages WHERE used
 ),
 parsed_results AS (
-  SELECT sensor_id, {instant('r.period.datetimeFrom.utc')} AS datetime_utc,
+  SELECT sensor_id, chunk_start, {instant('r.period.datetimeFrom.utc')} AS datetime_utc,
          {wall_clock('r.period.datetimeFrom.local')} AS datetime_local,
          CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS value
   FROM page_results
@@ -222,6 +222,13 @@ pollutant_history AS (
 
 POLLUTANT_HISTORY_SQL = f"WITH {POLLUTANT_HISTORY_CTE} SELECT * FROM pollutant_history"
 
+CHUNK_PARTITION_REWRITE_SQL = f"""
+WITH {POLLUTANT_HISTORY_CTE}
+SELECT DISTINCT p.sensor_id, p.chunk_start, s.parameter, p.datetime_utc, p.datetime_local, p.value
+FROM parsed_results p LEFT JOIN sensors s USING (sensor_id)
+WHERE p.datetime_utc IS NOT NULL AND p.datetime_local IS NOT NULL
+"""
+
 LOCATION_SENSORS_SQL = """
 SELECT s.location_id, s.sensor_id, s.parameter, s.units, l.name
 FROM sensors s JOIN locations l USING (location_id)
@@ -241,3 +248,22 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 20
 """
+
+BACKFILL_WINDOWS_SQL = """
+WITH RECURSIVE bounded AS (
+  SELECT sensor_id, CAST(datetime_first AS DATE) AS s, CAST(datetime_last AS DATE) + 1 AS e
+  FROM sensors WHERE datetime_first IS NOT NULL AND datetime_last IS NOT NULL
+),
+chunks AS (
+  SELECT sensor_id, 0 AS chunk_no, s AS chunk_start, e FROM bounded WHERE s < e
+  UNION ALL
+  SELECT sensor_id, chunk_no + 1, CAST(chunk_start + INTERVAL 1 MONTH AS DATE), e FROM chunks
+  WHERE CAST(chunk_start + INTERVAL 1 MONTH AS DATE) < e
+)
+SELECT sensor_id, CAST(chunk_no AS INT) AS chunk_no, chunk_start,
+       least(CAST(chunk_start + INTERVAL 1 MONTH AS DATE), e) AS chunk_end,
+       CAST(chunk_start AS TIMESTAMP) AT TIME ZONE 'UTC' AS from_utc,
+       CAST(least(CAST(chunk_start + INTERVAL 1 MONTH AS DATE), e) AS TIMESTAMP) AT TIME ZONE 'UTC' AS to_utc,
+       strftime(chunk_start, '%Y_%m') AS label
+FROM chunks
+"""

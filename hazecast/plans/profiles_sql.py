@@ -71,3 +71,13 @@ FEATURE_NULL_COUNTS_SQL = f"WITH {BASE_FEATURES_CTE}\n" + "\nUNION ALL\n".join(
         for h in range(1, schemas.HORIZONS + 1)
     ]
 )
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {BASE_FEATURES_CTE}
+SELECT 'pm25_readings' AS stage, count(*) AS row_count, CAST(5 AS INT) AS column_count FROM pm25_readings
+UNION ALL SELECT 'weather_history', count(*), CAST(9 AS INT) FROM weather_history
+UNION ALL SELECT 'aligned_observations', count(*), CAST(12 AS INT) FROM aligned_observations
+UNION ALL SELECT 'indexed_observations', count(*), CAST(13 AS INT) FROM indexed_observations
+UNION ALL SELECT 'base_features', count(*), CAST(30 AS INT) FROM base_features
+UNION ALL SELECT 'multi_horizon_features', count(*), CAST(102 AS INT) FROM multi_horizon_features
+"""
