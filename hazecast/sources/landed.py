@@ -15,7 +15,21 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     read correctly; a declared column missing from a file reads as null.
     """
     schema = schemas.LANDED[name]
-    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
+    return spread(spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames()))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small landed table in one or two files scans into one or two tasks, and
+    the time parsing and unzipping that follow would run on one core. Such a
+    scan is spread round-robin over the cores first; a large scan already has
+    enough partitions and is left as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
