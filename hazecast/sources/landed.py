@@ -8,6 +8,11 @@ from hazecast import schemas
 from hazecast.session import table_path
 
 
+# Landed tables whose rows are parsed, unzipped or flattened one by one; the
+# dimension tables (sensors, locations) are small and read as they are.
+PARSED_TABLES = ("reading_chunks", "weather_payloads", "measurement_pages", "aqi_forecasts")
+
+
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The landed table ``name`` below ``root``, columns in declared order.
 
@@ -15,20 +20,25 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     read correctly; a declared column missing from a file reads as null.
     """
     schema = schemas.LANDED[name]
-    return spread(spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames()))
+    df = spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
+    return spread(df) if name in PARSED_TABLES else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, fan_out: int = 8) -> DataFrame:
     """Spread a scan that yields fewer partitions than the session has cores.
 
-    A small landed table in one or two files scans into one or two tasks, and
-    the time parsing and unzipping that follow would run on one core. Such a
-    scan is spread round-robin over the cores first; a large scan already has
-    enough partitions and is left as it is, with no extra shuffle.
+    A landed table in one or two files of few row groups scans into one or two
+    tasks, and the time parsing and unzipping that follow would run on one
+    core. Such a scan is spread round-robin over up to ``fan_out`` partitions
+    per scan task, never more than the cores, so a mid-size table on a large
+    cluster does not turn into thousands of tiny tasks. A large scan already has
+    a partition per core or more and is left as it is, with no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    scanned = df.rdd.getNumPartitions()
+    target = min(cores, scanned * fan_out)
+    if target > scanned:
+        return df.repartition(target)
     return df
 
 
