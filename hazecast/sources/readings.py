@@ -47,8 +47,10 @@ def consolidate_readings(chunks: DataFrame, keep_text: bool = False) -> DataFram
     and value are kept as well (TEXT_COLUMNS), so that lines arriving later can
     be compared as landed.
     """
-    lines = _with_parsed_times(chunks.select(*LINE_COLUMNS)).where(~_bad_time())
-    distinct = lines.dropDuplicates(LINE_COLUMNS)
+    # Deduplicate on the texts before parsing: the aggregate then holds only
+    # its grouping keys, so every use of the readings within one plan shares
+    # one shuffle, and the times are parsed after it on the deduplicated lines.
+    distinct = _with_parsed_times(chunks.select(*LINE_COLUMNS).distinct()).where(~_bad_time())
     text = (
         [F.col("datetime_utc").alias("utc_text"), F.col("datetime_local").alias("local_text"), F.col("pm25").alias("pm25_landed")]
         if keep_text
