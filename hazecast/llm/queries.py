@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.llm import mixing
+from hazecast.llm import bpe, mixing, packing, token_files
 from hazecast.llm.near_duplicates import near_duplicates
-from hazecast.session import table_path
+from hazecast.session import run_folder, table_path
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -22,3 +22,15 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by at least 85 percent."""
     return near_duplicates(_table(spark, sf_dir, "documents"), percent=85)
+
+
+def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as grammar-compressed token files and describe each from what is read back."""
+    path = run_folder(spark, "tokens")
+    token_files.write_tokens(_table(spark, sf_dir, "documents"), path, bpe.definition(), end_id=0)
+    return token_files.read_tokens(spark, path, with_ids=False)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pieces of all documents packed into sequences of 2048 tokens."""
+    return packing.packed(_table(spark, sf_dir, "documents"), bpe.definition(), window=2048, end_id=1)
