@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazecast.llm import bpe, mixing, packing, token_files
+from hazecast.llm import bpe, main_text, mixing, packing, personal_data, quality, token_files, toxicity
 from hazecast.llm.near_duplicates import near_duplicates
+from hazecast.llm.near_vectors import near_vectors
 from hazecast.session import run_folder, table_path
 
 
@@ -34,3 +36,48 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pieces of all documents packed into sequences of 2048 tokens."""
     return packing.packed(_table(spark, sf_dir, "documents"), bpe.definition(), window=2048, end_id=1)
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of at least 0.93."""
+    return near_vectors(_table(spark, sf_dir, "embeddings"), least=0.93)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document's labels are kept from training: one in five, by a checksum of its id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_grammar(spark: SparkSession, sf_dir: str) -> toxicity.Grammar:
+    """The toxicity grammar learned from the labelled documents that aren't held out."""
+    labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out())
+    return toxicity.learn(_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the grammar learned from four fifths of the labels."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    scores = toxicity.scored(docs, toxicity_grammar(spark, sf_dir)).withColumnRenamed("toxicity", "score")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    texts = main_text.main_texts(pages, main_text.learn_costs(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statistics of every document and whether it is kept, by fixed limits and trees learned from labels."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, sf_dir, "labels").select("doc_id", "quality").where(~held_out())
+    return quality.judged(docs, quality.learn(docs.join(labels, "doc_id")))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of pattern findings, and all spans."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    spans = personal_data.found(docs, personal_data.learn(docs))
+    counts = [F.regexp_count("base", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return spans.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")

@@ -111,7 +111,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, bl
 
     ``tokenizer`` is a tokenizer definition (JSON). Each document ends with
     ``end_id``; a null or empty text is that id alone. Blocks close at ``block`` ids
-    and hold whole documents. Other columns are ignored; no rows make an empty file set.
+    and hold whole documents. Rows without an id and other columns are
+    ignored; no rows make an empty file set.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -143,7 +144,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, bl
         if held:
             yield closed()
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInPandas(blocks, _SCHEMA).write.parquet(path)
 
 

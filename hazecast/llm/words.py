@@ -27,12 +27,12 @@ class _Powers:
     down = np.ones(1, np.uint64)
 
     @classmethod
-    def to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
+    def to(cls, n: int) -> np.ndarray:
         while len(cls.up) < n:
             size = len(cls.up)
             cls.up = np.concatenate([cls.up, cls.up * np.uint64(pow(_BASE, size, 2**64))])
             cls.down = np.concatenate([cls.down, cls.down * np.uint64(pow(_BASE, -size, 2**64))])
-        return cls.up[:n], cls.down[:n]
+        return cls.up[:n]
 
 
 def mixed_bits(x: np.ndarray) -> np.ndarray:
@@ -55,6 +55,16 @@ class Words:
     #: all texts' bytes, each text followed by a line feed, and where each text starts
     data: np.ndarray
     offset: np.ndarray
+    #: running sums from which any range of bytes gets its hash
+    total: np.ndarray
+
+    def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Hashes of the byte ranges from ``start`` to ``stop``."""
+        return mixed_bits((self.total[stop] - self.total[start]) * _Powers.down[start])
+
+    def per_text(self, marked: np.ndarray) -> np.ndarray:
+        """How many of the marked bytes each text has."""
+        return np.add.reduceat(marked, self.offset, dtype=np.int64) if len(self.offset) else np.zeros(0, np.int64)
 
 
 def scan(texts: list[bytes]) -> Words:
@@ -64,12 +74,13 @@ def scan(texts: list[bytes]) -> Words:
     inside = ~_SPACE[data]
     edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     start, stop = edge[::2], edge[1::2]
-    up, down = _Powers.to(len(data))
+    up = _Powers.to(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * up, out=total[1:])
-    value = mixed_bits((total[stop] - total[start]) * down[start]) if len(start) else np.zeros(0, np.uint64)
     text = np.searchsorted(offset, start, "right") - 1
-    return Words(start, stop, value, text, np.bincount(text, minlength=len(texts)), data, offset)
+    words = Words(start, stop, start, text, np.bincount(text, minlength=len(texts)), data, offset, total)
+    words.hash = words.hashes(start, stop)
+    return words
 
 
 def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
