@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.llm.shared import sampled
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -116,7 +118,7 @@ def learn_costs(pages: DataFrame, rows: int = 5_000, steep: float = 3.0) -> dict
         yield pd.DataFrame([(*k, n) for k, n in inside.items()], columns=["tag", "within", "n"])
 
     marked = pages.where(F.regexp_count("html", F.lit(r"(?i)<article\b")) == 1).select("page_id", "html")
-    marked = marked.orderBy(F.xxhash64("page_id"), "page_id").limit(rows)
+    marked = sampled(marked, "page_id", rows)
     marked = marked.repartition(marked.sparkSession.sparkContext.defaultParallelism)
     counts = marked.mapInPandas(count, "tag string, within boolean, n long").groupBy("tag").agg(
         F.sum(F.when(F.col("within"), F.col("n")).otherwise(0)).alias("inside"), F.sum(F.when(F.col("within"), 0).otherwise(F.col("n"))).alias("outside")

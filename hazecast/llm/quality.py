@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm import words
+from hazecast.llm.shared import with_labels
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Features and the direction in which each may move quality: -1 down only, 0 either way.
@@ -144,20 +145,17 @@ def _measured(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield statistics(data[begin:end])
 
 
-def learn(labelled: DataFrame, rows: int = 20_000) -> Trees | None:
-    """Trees learned from ``labelled`` (doc_id, text, quality 0/1), of which a seeded sample of at most ``rows`` is used.
+def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> Trees | None:
+    """Trees learned from the texts of ``docs`` that ``labels`` (doc_id, quality 0/1) mark, ``rows`` of them at most.
 
     Returns None if the sample doesn't hold both labels.
     """
-    sample = labelled.where("quality IN (0, 1)").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = np.concatenate([f for _, f in _measured(batch["text"])]) if len(batch) else []
             yield pd.DataFrame({"quality": batch["quality"], "x": list(x)})
 
-    seen = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism).mapInPandas(measure, "quality int, x array<double>").toPandas()
+    seen = with_labels(docs, labels, "quality", rows).mapInPandas(measure, "quality int, x array<double>").toPandas()
     if seen["quality"].nunique() < 2:
         return None
     seen = seen.loc[np.lexsort(np.stack(seen["x"]).T)]  # the order of rows must not sway sums

@@ -51,7 +51,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_grammar(spark: SparkSession, sf_dir: str) -> toxicity.Grammar:
     """The toxicity grammar learned from the labelled documents that aren't held out."""
     labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    return toxicity.learn(_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.learn(_table(spark, sf_dir, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Statistics of every document and whether it is kept, by fixed limits and trees learned from labels."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = _table(spark, sf_dir, "labels").select("doc_id", "quality").where(~held_out())
-    return quality.judged(docs, quality.learn(docs.join(labels, "doc_id")))
+    return quality.judged(docs, quality.learn(docs, labels))
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

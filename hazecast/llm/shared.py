@@ -19,6 +19,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """The ``rows`` of at most ``most`` values of ``key``, chosen by a hash.
+
+    Only keys are sorted; the few chosen ones are sent to where the rows are.
+    """
+    chosen = rows.select(key).orderBy(F.xxhash64(key), key).limit(most).distinct()
+    return rows.join(F.broadcast(chosen), key, "left_semi")
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """Texts of ``docs`` (doc_id, text) with a ``label`` of 0 or 1, for a sample of at most ``most`` rows of ``labels``."""
+    some = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias(label))
+    some = some.orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(most)
+    joined = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
+    return joined.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum(F.xxhash64("b", "a") % 999_983)).first()
     return tuple(row)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.bpe import Encoder
+from hazecast.llm.bpe import encoder
 
 _SLOTS = 1 << 20
 _SCHEMA = (
@@ -117,7 +117,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, bl
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        tokens = encoder(shared.value)
         part, number, start = TaskContext.get().partitionId(), 0, 0
         end = np.array([end_id], "<u4").tobytes()
         doc_ids: list[int] = []
@@ -125,7 +125,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, bl
         size = 0
 
         def closed() -> pd.DataFrame:
-            g = compress(np.frombuffer(b"".join(held), "<u4"), encoder.vocabulary)
+            g = compress(np.frombuffer(b"".join(held), "<u4"), tokens.vocabulary)
             width = 2 if g.first_rule + len(g.rules) <= 1 << 16 else 4
             row = (
                 part, number, start, size, g.first_rule, g.rules.astype("<u4").tobytes(), g.lengths.astype("<u4").tobytes(),
@@ -134,7 +134,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, bl
             return pd.DataFrame([row], columns=[c.split()[0] for c in _SCHEMA.split(", ")])
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].tolist(), encoder.batches(batch["text"].tolist())):
+            for doc_id, ids in zip(batch["doc_id"].tolist(), tokens.batches(batch["text"].tolist())):
                 doc_ids.append(doc_id)
                 held.append(ids + end)
                 size += len(held[-1]) // 4
