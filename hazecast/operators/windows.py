@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.session import shared_root
 from hazecast.functions.timeparse import epoch_micros
 
 HOUR_MICROS = 3_600_000_000
@@ -85,6 +86,9 @@ def global_positions(df: DataFrame, ts: str, partitions: int | None = None, name
     ranged = df.repartitionByRange(n, F.col(ts)).sortWithinPartitions(ts)
     ids = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     ids = ids.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Range bounds are sampled anew for each job, so rows and counts must come from one stored run.
+    shared_root(df.sparkSession)
+    ids = ids.checkpoint()
     counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -238,7 +238,7 @@ def chunk_partition_rewrite(spark: SparkSession, root: str, cutoff_utc: str = "2
     P.write_history(P.pollutant_history(pages.where(F.col("landed_at") < cutoff), sensors, with_chunk=True), table)
     late = pages.where(F.col("landed_at") >= cutoff).select(*P.REQUEST).distinct()
     P.rewrite_requests(spark, table, pages, sensors, late, f"{folder}/staging")
-    stored = spark.read.parquet(table)
+    stored = P.read_history(spark, table)
     return stored.select("sensor_id", "chunk_start", "parameter", "datetime_utc", "datetime_local", "value")
 
 

@@ -114,7 +114,7 @@ class FeatureTable:
             merged = old.join(remove, remove_on, "left_anti").unionByName(merged)
         seq = (current["sequence"] if current else 0) + 1
         target = f"{self.folder}/data/{seq:010d}-{uuid.uuid4().hex}"
-        merged.repartition(BUCKET).sortWithinPartitions(*self.primary_key).write.partitionBy(BUCKET).parquet(target)
+        merged.hint("rebalance", BUCKET).sortWithinPartitions(*self.primary_key).write.partitionBy(BUCKET).parquet(target)
         stored = self.spark.read.schema(merged.schema).parquet(target)
         written = {r[0] for r in stored.select(BUCKET).distinct().collect()} if touched else set()
         for b in touched:
@@ -165,6 +165,7 @@ def feature_table(
         stored_key = current["primary_key"].split(",")
         if stored_key != list(primary_key) or current["event_time"] != event_time:
             raise ValueError(f"feature table {name} v{version} exists with key {stored_key}")
+        table.buckets = int(current["buckets"])
     return table
 
 

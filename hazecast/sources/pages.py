@@ -113,6 +113,11 @@ def write_history(history: DataFrame, path: str) -> None:
     )
 
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The readings of a stored history, without the marks of rewritten chunks."""
+    return spark.read.parquet(path).where("sensor_id IS NOT NULL")
+
+
 def rewrite_requests(
     spark: SparkSession, path: str, pages: DataFrame, sensors: DataFrame, requests: DataFrame, staging: str
 ) -> None:
@@ -120,8 +125,10 @@ def rewrite_requests(
 
     Only the chunk partitions that hold a reprocessed request are rewritten; in
     them the rows of other requests are carried over unchanged. The merged
-    partitions are first written to ``staging`` and only then swapped into
-    place, so a stop at any point leaves the stored table whole.
+    partitions are first written to ``staging`` and then to their places. If a run
+    stops during that second write, writing ``staging`` again completes it.
+    Overwriting replaces only partitions that get rows, so each rewritten one also
+    gets a row without a sensor, which ``read_history`` leaves out.
     """
     requests = requests.select(*REQUEST).distinct()
     fresh = pollutant_history(pages.join(requests, REQUEST, "left_semi"), sensors, with_chunk=True)
@@ -129,8 +136,9 @@ def rewrite_requests(
     touched = [r[0] for r in requests.select("chunk_start").distinct().collect()]
     if not touched:
         return
-    stored = spark.read.parquet(path).where(F.col("chunk_start").isin(touched))
+    stored = read_history(spark, path).where(F.col("chunk_start").isin(touched))
     kept = stored.join(requests, REQUEST, "left_anti")
-    merged = kept.unionByName(fresh.select(*kept.columns))
+    marks = requests.select("chunk_start").distinct()
+    merged = kept.unionByName(fresh.select(*kept.columns)).unionByName(marks, allowMissingColumns=True)
     write_history(merged, staging)
     write_history(spark.read.parquet(staging), path)

@@ -29,7 +29,19 @@ def test_chunk_rewrite_equals_full_history_and_is_idempotent(spark, scratch, dat
     P.write_history(P.pollutant_history(pages, sensors, with_chunk=True), table)
     late = pages.where(F.col("landed_at") >= F.lit("2023-01-01T00:00:00Z").cast("timestamp")).select(*P.REQUEST).distinct()
     P.rewrite_requests(spark, table, pages, sensors, late, f"{scratch}/staging")
-    _same(spark.read.parquet(table).select(*got.columns), want)
+    _same(P.read_history(spark, table).select(*got.columns), want)
+
+
+def test_a_chunk_whose_only_request_lost_its_results_is_emptied(spark, scratch):
+    pages = read_landed(spark, data_dir("sf0.001"), "measurement_pages")
+    sensors = read_landed(spark, data_dir("sf0.001"), "sensors")
+    request = pages.where("size(results) > 0").select(*P.REQUEST).orderBy(*P.REQUEST).limit(1).collect()[0]
+    only = pages.where((F.col("sensor_id") == request["sensor_id"]) & (F.col("chunk_start") == request["chunk_start"]))
+    table = f"{scratch}/by_chunk"
+    P.write_history(P.pollutant_history(only, sensors, with_chunk=True), table)
+    assert P.read_history(spark, table).count() > 0
+    P.rewrite_requests(spark, table, only.limit(0), sensors, only.select(*P.REQUEST), f"{scratch}/staging")
+    assert P.read_history(spark, table).count() == 0
 
 
 def test_feature_table_keeps_early_rows_the_full_insert_lacks(spark):

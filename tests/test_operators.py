@@ -279,7 +279,7 @@ def test_global_positions_match_a_single_window(spark):
 
     from hazecast.operators.windows import global_positions
 
-    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("t"), F.lit(1).alias("v"))
-    got = global_positions(df, "t", partitions=7).select("t", "position")
-    want = df.select("t", (F.row_number().over(Window.orderBy("t")) - 1).cast("long").alias("position"))
+    df = spark.range(0, 200_000).select(((F.col("id") * 7919) % 200_000).alias("t"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    got = global_positions(df, "t", partitions=7)
+    want = df.select("t", "v", (F.row_number().over(Window.orderBy("t")) - 1).cast("long").alias("position"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
