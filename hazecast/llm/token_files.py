@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.bpe import encoder
 
-_SLOTS = 1 << 20
+_SLOT_BITS = 18
 _SCHEMA = (
     "part int, block int, start long, n_tokens long, first_rule int, rules binary, lengths binary, symbols binary, "
     "width int, doc_ids array<long>, doc_tokens array<long>"
@@ -38,6 +39,14 @@ class Grammar:
     lengths: np.ndarray
     symbols: np.ndarray
 
+    @cached_property
+    def _expansions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that the rules expand to, one rule after another, and where each rule's begin."""
+        whole: list[bytes] = []
+        for pair in self.rules.tolist():
+            whole.append(b"".join(whole[x - self.first_rule] if x >= self.first_rule else x.to_bytes(4, "little") for x in pair))
+        return np.frombuffer(b"".join(whole), "<u4"), np.cumsum(self.lengths) - self.lengths
+
     def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` to ``stop``, expanding only the symbols that cover them."""
         size = np.ones(len(self.symbols), np.int64)
@@ -50,14 +59,14 @@ class Grammar:
             return np.zeros(0, np.uint32)
         low, high = np.searchsorted(ends, [start, stop - 1], "right")
         before = int(ends[low] - size[low])
-        ids = self.symbols[low : high + 1].astype(np.uint32)
-        while (rule := ids >= self.first_rule).any():
-            place = np.arange(len(ids)) + np.cumsum(rule) - rule
-            wider = np.empty(len(ids) + int(rule.sum()), np.uint32)
-            wider[place[~rule]] = ids[~rule]
-            pair = self.rules[ids[rule] - self.first_rule]
-            wider[place[rule]], wider[place[rule] + 1] = pair[:, 0], pair[:, 1]
-            ids = wider
+        flat, first = self._expansions
+        symbols, size = self.symbols[low : high + 1], size[low : high + 1]
+        rule = symbols >= self.first_rule
+        # Where each symbol's ids lie: rules in the table of expansions, plain ids behind it.
+        source = np.arange(len(flat), len(flat) + len(symbols))
+        source[rule] = first[symbols[rule] - self.first_rule]
+        shift = np.repeat(source - (np.cumsum(size) - size), size)
+        ids = np.concatenate([flat, symbols.astype(np.uint32)])[shift + np.arange(len(shift))]
         return ids[start - before : stop - before]
 
 
@@ -72,10 +81,10 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, per_round: int =
     lengths: list[int] = []
     for _ in range(rounds):
         left, right = seq[:-1], seq[1:]
-        slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(12)
-        count = np.bincount(slot, minlength=_SLOTS)
+        slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOT_BITS)
+        count = np.bincount(slot, minlength=1 << _SLOT_BITS)
         often = np.flatnonzero(count >= at_least)
-        wanted = np.zeros(_SLOTS, bool)
+        wanted = np.zeros(1 << _SLOT_BITS, bool)
         wanted[often[np.argsort(-count[often], kind="stable")[:per_round]]] = True
         where = np.flatnonzero(wanted[slot])
         key = left[where].astype(np.uint64) << np.uint64(32) | right[where]
@@ -91,15 +100,14 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, per_round: int =
                 chosen.append(i)
         if not chosen:
             break
-        symbol = np.zeros(len(pairs), np.uint32)
-        for i in chosen:
-            a, b = int(pairs[i]) >> 32, int(pairs[i]) & 0xFFFFFFFF
-            symbol[i] = first_rule + len(rules)
+        chosen = np.sort(chosen)
+        for a, b in zip((pairs[chosen] >> np.uint64(32)).tolist(), (pairs[chosen] & np.uint64(0xFFFFFFFF)).tolist()):
             rules.append((a, b))
             lengths.append(sum(lengths[x - first_rule] if x >= first_rule else 1 for x in (a, b)))
-        new = symbol[np.searchsorted(pairs, key)]
-        at = where[new > 0]
-        seq[at] = new[new > 0]
+        place = np.minimum(np.searchsorted(pairs[chosen], key), len(chosen) - 1)
+        hit = pairs[chosen][place] == key
+        at = where[hit]
+        seq[at] = first_rule + len(rules) - len(chosen) + place[hit]
         keep = np.ones(len(seq), bool)
         keep[at + 1] = False
         seq = seq[keep]
