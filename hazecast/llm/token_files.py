@@ -70,7 +70,13 @@ class Grammar:
         return ids[start - before : stop - before]
 
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, per_round: int = 512, at_least: int = 16) -> Grammar:
+def _slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A table slot for each pair of neighbouring symbols; different pairs may share one."""
+    mixed = left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)
+    return (mixed >> np.uint32(32 - _SLOT_BITS)).astype(np.intp)
+
+
+def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, per_round: int = 1024, at_least: int = 16) -> Grammar:
     """A Re-Pair grammar of ``ids``, all below ``first_rule``.
 
     Each round replaces up to ``per_round`` of the most frequent pairs. No id is the
@@ -81,7 +87,7 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, per_round: int =
     lengths: list[int] = []
     for _ in range(rounds):
         left, right = seq[:-1], seq[1:]
-        slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOT_BITS)
+        slot = _slot(left, right)
         count = np.bincount(slot, minlength=1 << _SLOT_BITS)
         often = np.flatnonzero(count >= at_least)
         wanted = np.zeros(1 << _SLOT_BITS, bool)
@@ -104,8 +110,11 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, per_round: int =
         for a, b in zip((pairs[chosen] >> np.uint64(32)).tolist(), (pairs[chosen] & np.uint64(0xFFFFFFFF)).tolist()):
             rules.append((a, b))
             lengths.append(sum(lengths[x - first_rule] if x >= first_rule else 1 for x in (a, b)))
-        place = np.minimum(np.searchsorted(pairs[chosen], key), len(chosen) - 1)
-        hit = pairs[chosen][place] == key
+        replaced = pairs[chosen]
+        rule_of = np.zeros(1 << _SLOT_BITS, np.int32)
+        rule_of[_slot((replaced >> np.uint64(32)).astype(np.uint32), replaced.astype(np.uint32))] = np.arange(len(chosen))
+        place = rule_of[slot[where]]
+        hit = replaced[place] == key
         at = where[hit]
         seq[at] = first_rule + len(rules) - len(chosen) + place[hit]
         keep = np.ones(len(seq), bool)
