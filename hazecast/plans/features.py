@@ -20,7 +20,7 @@ from hazecast.operators.windows import (
     row_ordinal,
 )
 from hazecast.plans.observations import indexed_observations
-from hazecast.schemas import HORIZONS, LAGS, ROLLING, WEATHER_MEASURES
+from hazecast.schemas import HORIZONS, LAGS, ROLLING, VIEW_FEATURES, WEATHER_MEASURES
 
 KEYS = ["sensor_id"]
 TS = "datetime_local"
@@ -130,6 +130,13 @@ def survival(before: DataFrame, after: DataFrame) -> DataFrame:
     return j.select("sensor_id", "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("dropped"))
 
 
+def latest_features(featured: DataFrame, features: list[str] = VIEW_FEATURES) -> DataFrame:
+    """Per sensor, keys and ``features`` of its latest row without a missing feature; of a repeated hour the first row."""
+    full = featured.dropna(subset=[TS, *features])
+    order = F.struct(TS, *[-F.col(c) for c in WEATHER_MEASURES])
+    return full.groupBy("sensor_id").agg(F.max_by(F.struct(TS, *features), order).alias("r")).select("sensor_id", "r.*")
+
+
 def column_nulls(df: DataFrame, array_col: str = "target_aqi", horizons: int = HORIZONS) -> DataFrame:
     """Missing values per column with the label array spread to target_aqi_1..h."""
     flat_cols = [c for c in df.columns if c != array_col]

@@ -49,7 +49,8 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.json(committed)
 
 
-def _latest(spark: SparkSession, folder: str) -> dict | None:
+def latest_entry(spark: SparkSession, folder: str) -> dict | None:
+    """The manifest entry committed last below ``folder``, if any."""
     entries = _entries(spark, folder)
     if entries is None:
         return None
@@ -57,7 +58,8 @@ def _latest(spark: SparkSession, folder: str) -> dict | None:
     return row[0].asDict(recursive=True) if row else None
 
 
-def _commit(spark: SparkSession, folder: str, entry: dict) -> None:
+def commit_entry(spark: SparkSession, folder: str, entry: dict) -> None:
+    """Add a manifest entry under its ``sequence`` number."""
     seq = entry["sequence"]
     spark.createDataFrame([entry]).coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}/{seq:010d}")
 
@@ -73,7 +75,7 @@ class FeatureTable:
     buckets: int = DEFAULT_BUCKETS
 
     def manifest(self) -> dict | None:
-        return _latest(self.spark, self.folder)
+        return latest_entry(self.spark, self.folder)
 
     def _bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.primary_key[0])), F.lit(self.buckets)).cast("int")
@@ -119,7 +121,7 @@ class FeatureTable:
         written = {r[0] for r in stored.select(BUCKET).distinct().collect()} if touched else set()
         for b in touched:
             paths[b] = f"{target}/{BUCKET}={b}" if b in written else ""
-        _commit(self.spark, self.folder, self._entry(seq, paths, staged.select(*columns).schema))
+        commit_entry(self.spark, self.folder, self._entry(seq, paths, staged.select(*columns).schema))
         return self.read()
 
     def insert(self, batch: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def feature_table(
     table = FeatureTable(spark, folder, name, version, list(primary_key), event_time)
     current = table.manifest()
     if current is None:
-        _commit(spark, folder, table._entry(0, None, None))
+        commit_entry(spark, folder, table._entry(0, None, None))
     else:
         stored_key = current["primary_key"].split(",")
         if stored_key != list(primary_key) or current["event_time"] != event_time:
@@ -189,7 +191,7 @@ def feature_view(
     """Get or create the named view over ``table``; its definition is stored once."""
     spark = table.spark
     folder = f"{root.rstrip('/')}/_views/{name}/v{version}"
-    current = _latest(spark, folder)
+    current = latest_entry(spark, folder)
     if current is None:
         entry = {
             "name": name,
@@ -201,7 +203,7 @@ def feature_view(
             "label": label,
             "sequence": 1,
         }
-        _commit(spark, folder, entry)
+        commit_entry(spark, folder, entry)
         current = entry
     return FeatureView(
         table,
