@@ -72,3 +72,13 @@ def locations_within(
     w = Window.partitionBy("location_id").orderBy("distance_m", "neighbor_id")
     ranked = near.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= F.lit(limit))
+
+
+def nearest_to(locations: DataFrame, latitude: float, longitude: float, radius_m: float = 25_000.0, limit: int = 20) -> DataFrame:
+    """location_id and distance_m of the ``limit`` locations nearest to a coordinate, at most ``radius_m`` away.
+
+    Ties go to the smaller location_id; locations without coordinates are left out.
+    """
+    dist = haversine_m(F.lit(latitude), F.lit(longitude), F.col("latitude"), F.col("longitude"))
+    near = locations.select("location_id", dist.alias("distance_m")).where(F.col("distance_m") <= radius_m)
+    return near.orderBy("distance_m", "location_id").limit(limit)

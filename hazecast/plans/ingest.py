@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from hazecast.functions.aqi import pm25_to_aqi
 from hazecast.functions.chunks import backfill_windows as chunk_windows
 from hazecast.functions.timeparse import parse_instant, text_form, utc_midnight
-from hazecast.operators.geo import locations_within as nearby_locations
+from hazecast.operators.geo import locations_within as nearby_locations, nearest_to
 from hazecast.session import run_folder
 from hazecast.sources import pages as P
 from hazecast.sources.landed import read_landed
-from hazecast.sources.readings import consolidate_readings, quarantined_lines, readings_in_window, write_readings
+from hazecast.sources.readings import consolidate_readings, quarantined_lines, readings_in_window, revised_readings, write_readings
 from hazecast.sources.weather import invalid_payloads, weather_history as unzip_weather, weather_in_window, write_weather
 
 HOUR_MICROS = 3_600_000_000
@@ -119,6 +119,11 @@ def reading_aqi(spark: SparkSession, root: str) -> DataFrame:
     return readings.select("sensor_id", "datetime_utc", "datetime_local", "pm25", pm25_to_aqi("pm25").alias("aqi"))
 
 
+def sensor_reading_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Original and revised values of every revised reading, and how much later the revision landed."""
+    return revised_readings(read_landed(spark, root, "reading_chunks"))
+
+
 def sensor_window_scan(
     spark: SparkSession,
     root: str,
@@ -260,3 +265,13 @@ def location_sensors(spark: SparkSession, root: str) -> DataFrame:
 def locations_within(spark: SparkSession, root: str) -> DataFrame:
     """Up to 20 nearest other locations within 25 km of each location."""
     return nearby_locations(read_landed(spark, root, "locations"))
+
+
+def location_backfill_plan(spark: SparkSession, root: str, latitude: float = 24.8607, longitude: float = 67.0011) -> DataFrame:
+    """What to request for a PM2.5 backfill around a coordinate: the chunks of the sensors of its 20 nearest locations."""
+    near = nearest_to(read_landed(spark, root, "locations"), latitude, longitude)
+    sensors = read_landed(spark, root, "sensors").where("parameter = 'pm25'").join(F.broadcast(near), "location_id")
+    chunks = chunk_windows(sensors).join(sensors.select("sensor_id", "location_id", "distance_m"), "sensor_id")
+    return chunks.select(
+        "location_id", "distance_m", "sensor_id", "chunk_no", "chunk_start", "chunk_end", "from_utc", "to_utc", "label"
+    )

@@ -85,3 +85,29 @@ def readings_in_window(readings: DataFrame, location_id: int, utc_from: str, utc
         & (F.col("datetime_utc") >= lo)
         & (F.col("datetime_utc") < hi)
     )
+
+
+def revised_readings(chunks: DataFrame) -> DataFrame:
+    """Each line of a revision file next to the line it revises.
+
+    A file ``x_rev.csv`` revises ``x.csv``; of several lines for the same sensor and
+    instant there, the one landed last counts, then the one with the greatest value. Repeated revisions count once,
+    and those that revise nothing stay, with nulls. Lines without a valid time are left out.
+    """
+    timed = chunks.select(
+        "sensor_id", parse_instant("datetime_utc").alias("datetime_utc"), "source_file",
+        F.nanvl("pm25", F.lit(None).cast("double")).alias("pm25"), "landed_at",
+    ).where("datetime_utc IS NOT NULL")
+    is_revision = F.col("source_file").endswith("_rev.csv")
+    revisions = timed.where(is_revision).distinct().select(
+        "sensor_id", "datetime_utc", F.regexp_replace("source_file", r"_rev\.csv$", ".csv").alias("original_file"),
+        F.col("source_file").alias("revision_file"), F.col("pm25").alias("revised_pm25"), F.col("landed_at").alias("revised_at"),
+    )
+    latest = F.max(F.struct("landed_at", "pm25")).alias("original")  # a null value is the least
+    originals = timed.where(~F.coalesce(is_revision, F.lit(True))).groupBy(
+        "sensor_id", "datetime_utc", F.col("source_file").alias("original_file")
+    ).agg(latest)
+    delay = (F.unix_micros("revised_at") - F.unix_micros("original.landed_at")) / 3_600_000_000
+    return revisions.join(originals, ["sensor_id", "datetime_utc", "original_file"], "left").select(
+        "sensor_id", "datetime_utc", "revision_file", F.col("original.pm25").alias("original_pm25"), "revised_pm25", delay.alias("delay_hours")
+    )
