@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hazecast.llm import bpe, chat, main_text, mixing, near_duplicates, near_vectors, packing, personal_data, quality, tagger, token_files, toxicity
 from hazecast.llm.shared import components
@@ -272,6 +273,14 @@ def test_tagger_slopes_equal_finite_differences():
         assert slope[name][at] == pytest.approx((tagger.slopes(x, y, up)[0] - tagger.slopes(x, y, down)[0]) / 2e-5, abs=1e-6)
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_id(spark, texts, docs):
+    import corpus_pipeline
+
+    extra = docs.where("doc_id = 6").union(docs.where("doc_id = 3")).union(docs.where("doc_id = 6").withColumn("doc_id", F.lit(None).cast("long")))
+    got = Counter(r["doc_id"] for r in corpus_pipeline.without_near_duplicates(spark, docs.union(extra), "").collect())
+    assert max(got.values()) == 1 and {None, 0, 1, 2, 3, 5, 6} <= set(got) and not {4, 9000} & set(got)
+
+
 def test_pipeline_over_odd_tables(spark):
     import corpus_pipeline
 
