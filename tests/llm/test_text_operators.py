@@ -247,6 +247,17 @@ def test_toxicity_learns_unknown_insults(spark):
     assert 0 <= toxicity.scored(spark.createDataFrame([(1, None)], "doc_id long, text string"), grammar).first()["toxicity"] < 0.5
 
 
+def test_toxicity_learns_insults_that_clean_texts_hold_too(spark):
+    rng = random.Random(9)
+    # "vork" is a made-up insult: toxic texts hold it three times, every eighth of the others once.
+    said = [3 if i % 8 == 0 else int(i % 8 == 1) for i in range(1200)]
+    rows = [(i, prose(rng, 30) + "".join(f". vork{rng.choice(WORDS)} there" for _ in range(n)), int(n == 3)) for i, n in enumerate(said)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.learn(table.where("doc_id < 800"), table.select("doc_id", "toxic"))
+    tested = toxicity.scored(table.where("doc_id >= 800"), grammar).collect()
+    assert sum((r["toxicity"] >= 0.5) == (r["toxic"] == 1) for r in tested) >= 0.98 * len(tested)
+
+
 def test_personal_data_patterns_and_masks(spark):
     # Made-up addresses and numbers; the card number is a well-known test number.
     text = "Mail a.b@x.example.com, host 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, call +1 (555) 010-9999."
