@@ -271,6 +271,19 @@ def test_personal_data_patterns_and_masks(spark):
     assert personal_data.found(table.limit(0), None).count() == 0
 
 
+def test_tagger_learns_from_rare_findings_among_common_numbers(spark):
+    # Made-up phone numbers in 100 of 30,000 texts; all others hold a number that means nothing.
+    rng = random.Random(4)
+    rows = [(i, f"Version {i} of the {rng.choice(WORDS)}") for i in range(30_000)]
+    for i in range(7, 30_000, 300):
+        before = " ".join(rng.choice(WORDS) for _ in range(rng.randrange(3, 9)))
+        rows[i] = (i, f"{before} call +1 555 {rng.randrange(100, 999)} {rng.randrange(1000, 9999)} {rng.choice(WORDS)} {rng.choice(WORDS)}")
+    weights = personal_data.learn(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = "stone and paper under the table call 555 321 4567 north road"
+    assert [(k, text[a:b]) for k, a, b in personal_data.spans_of([text], weights)[0][1]] == [("phone", "555 321 4567")]
+    assert personal_data.learn(spark.createDataFrame([(1, "Version 2"), (2, None)], "doc_id long, text string")) is None
+
+
 def test_tagger_slopes_equal_finite_differences():
     rng = np.random.default_rng(6)
     w = tagger.new_weights(7, 3, hidden=4)
