@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm import bpe, main_text, mixing, packing, personal_data, quality, token_files, toxicity
+from hazecast.llm.collocations import collocations
+from hazecast.llm.exact_duplicates import exact_duplicates
 from hazecast.llm.near_duplicates import near_duplicates
 from hazecast.llm.near_vectors import near_vectors
 from hazecast.session import run_folder, table_path
@@ -81,3 +83,14 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     spans = personal_data.found(docs, personal_data.learn(docs))
     counts = [F.regexp_count("base", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return spans.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents with exactly equal texts, of which the one with the largest id stays."""
+    groups = exact_duplicates(_table(spark, sf_dir, "documents"), largest=True)
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 tightest frequent phrases of each language."""
+    return collocations(_table(spark, sf_dir, "documents"))

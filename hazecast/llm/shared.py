@@ -36,6 +36,17 @@ def with_labels(docs: DataFrame, labels: DataFrame, label: str, most: int) -> Da
     return joined.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
 
+def looked_up(rows: DataFrame, table: DataFrame, key: list[str], slots: int = 1024) -> DataFrame:
+    """``rows`` joined to ``table``, which has one row for every ``key`` in them.
+
+    Rows are dealt over ``slots`` by a hash. Each slot looks a key up once, so one that
+    a large share of ``rows`` holds is joined in many small groups. ``rows`` is read twice.
+    """
+    dealt = rows.withColumn("_slot", F.pmod(F.xxhash64(*rows.columns), F.lit(slots)).cast("int"))
+    found = dealt.select("_slot", *key).distinct().join(table, key)
+    return dealt.join(found, ["_slot", *key]).drop("_slot")
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum(F.xxhash64("b", "a") % 999_983)).first()
     return tuple(row)
