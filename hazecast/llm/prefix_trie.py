@@ -169,14 +169,18 @@ def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """SHA-256 of each node's conversation ids, from rows sorted by node and id."""
     node = running = None
     for batch in batches:
-        for key, ids in batch.groupby("node", sort=False)["conv_id"]:
-            text = ",".join(map(str, ids)).encode()
-            if key == node:
+        out = []
+        keys, ids = batch["node"].to_numpy(), batch["conv_id"].astype(str).to_numpy()
+        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
+        for low, high in zip(begin, [*begin[1:], len(keys)], strict=False):
+            text = ",".join(ids[low:high]).encode()
+            if keys[low] == node:
                 running.update(b"," + text)
                 continue
             if running:
-                yield pd.DataFrame({"node": [node], "ends_sha256": [running.hexdigest()]})
-            node, running = key, hashlib.sha256(text)
+                out.append((node, running.hexdigest()))
+            node, running = keys[low], hashlib.sha256(text)
+        yield pd.DataFrame(out, columns=["node", "ends_sha256"])
     if running:
         yield pd.DataFrame({"node": [node], "ends_sha256": [running.hexdigest()]})
 
