@@ -77,6 +77,7 @@ class _Shard:
     def rows(self, shard: int) -> pa.RecordBatch:
         """The index as one row, then a row per word with its count."""
         text = np.concatenate(self.runs)
+        self.runs, self.known = [], {}  # room for sorting
         bwt = text[_sorted_rows(text) - 1]
         n = np.bincount(text, minlength=len(self.words) + 1)[1:]
         lang, word = zip(*self.words, strict=True)
@@ -185,7 +186,7 @@ def _counted(shard: int, phrase: np.ndarray, n: np.ndarray) -> pa.Table:
     return pa.table({"shard": pa.array(np.full(rows, shard)), "phrase": binary, "n": pa.array(n.astype(np.int64))})
 
 
-def frequent_phrases(docs: DataFrame, least: int = 100, shard_words: int = 4_000_000) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = 100, shard_words: int = 2_000_000) -> DataFrame:
     """Phrases of 1 to 5 words that occur at least ``least`` times in texts of one language.
 
     Returns phrase (4 bytes per word, so parts of a phrase are parts of the value), n, and for single
@@ -216,7 +217,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, shard_words: int = 4_000
     return numbered.unionByName(frequent_pairs.unionByName(longer).unionByName(total, True), True)
 
 
-def collocations(docs: DataFrame, least: int = 100, most: int = 2000, inside: int = 100, shard_words: int = 4_000_000) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 100, most: int = 2000, inside: int = 100, shard_words: int = 2_000_000) -> DataFrame:
     """The ``most`` tightest phrases of each language in ``docs`` (text, lang).
 
     A-Z count as a-z. Texts are cut at ``.,;:!?`` and line ends into pieces, and these at blanks and tabs
