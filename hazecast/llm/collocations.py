@@ -82,7 +82,7 @@ class _Shard:
         n = np.bincount(text, minlength=len(self.words) + 1)[1:]
         lang, word = zip(*self.words, strict=True)
         size = len(n) + 1
-        columns = [np.full(size, shard), np.arange(size, dtype=np.int32), [None, *lang], [None, *word], [None, *n.tolist()], [bwt.tobytes(), *[None] * len(n)]]
+        columns = [np.full(size, shard), np.arange(size, dtype=np.int32), [None, *lang], [None, *word], [None, *n.tolist()], [_squeezed(bwt), *[None] * len(n)]]
         types = [pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["shard", "id", "lang", "word", "n", "bwt"])
 
@@ -92,6 +92,18 @@ def _salt(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """``numbers`` (32 bits each) compressed, equal bytes of all side by side."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _restored(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * size, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def _ranks(key: np.ndarray) -> np.ndarray:
     return np.unique(key, return_inverse=True)[1]
 
@@ -134,7 +146,7 @@ def _extended(index: pa.Table, frequent: pa.Table) -> pa.Table:
     shard, out = index["shard"], []
     is_word = frequent["id"].is_valid().to_numpy()
     if index.num_rows and is_word.any():
-        bwt = np.frombuffer(index["bwt"][0].as_py(), np.int32)
+        bwt = _restored(index["bwt"][0].as_py())
         head = np.repeat(np.arange(bwt.max() + 1, dtype=np.int32), np.bincount(bwt))
         # A row's phrase without its first word begins at row `rest`: the k-th row of a word follows its k-th place in the BWT.
         rest = np.argsort(bwt, kind="stable").astype(np.int32)
@@ -204,17 +216,16 @@ def frequent_phrases(docs: DataFrame, least: int = 100, shard_words: int = 2_000
 
     def deeper(frequent: DataFrame) -> DataFrame:
         found = index.groupBy("shard").cogroup(frequent.withColumn("shard", F.col("shard").alias("shard")).groupBy("shard"))
-        return stored(found.applyInArrow(_extended, "shard long, phrase binary, n long"), "shard_phrases")
-
-    def enough(counted: DataFrame) -> DataFrame:
-        return stored(counted.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent_phrases")
-
-    pairs = deeper(words_)
-    frequent_pairs = enough(pairs)
-    known = pairs.join(frequent_pairs.select("phrase"), "phrase", "left_semi").select("shard", F.lit(None).cast("int").alias("id"), "phrase")
-    longer = enough(deeper(words_.unionByName(known)))
+        return found.applyInArrow(_extended, "shard long, phrase binary, n long")
+
+    # Summing pairs over a window keeps which shards hold them; a pair has one row a shard.
+    pairs = deeper(words_).withColumn("n", F.sum("n").over(Window.partitionBy("phrase"))).where(F.col("n") >= least)
+    pairs = stored(pairs, "frequent_pairs")
+    known = pairs.select("shard", F.lit(None).cast("int").alias("id"), "phrase")
+    longer = deeper(words_.unionByName(known)).groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    phrases = pairs.groupBy("phrase").agg(F.first("n").alias("n")).unionByName(longer)
     total = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
-    return numbered.unionByName(frequent_pairs.unionByName(longer).unionByName(total, True), True)
+    return numbered.unionByName(phrases, True).unionByName(total, True)
 
 
 def collocations(docs: DataFrame, least: int = 100, most: int = 2000, inside: int = 100, shard_words: int = 2_000_000) -> DataFrame:
