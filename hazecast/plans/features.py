@@ -18,9 +18,12 @@ from hazecast.operators.windows import (
     lead_column,
     rolling_columns,
     row_ordinal,
+    series_window,
 )
 from hazecast.plans.observations import indexed_observations
+from hazecast.plans.store import replace_table
 from hazecast.schemas import HORIZONS, LAGS, ROLLING, VIEW_FEATURES, WEATHER_MEASURES
+from hazecast.session import published_folder
 
 KEYS = ["sensor_id"]
 TS = "datetime_local"
@@ -87,21 +90,27 @@ def labels(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
 
 def features_and_labels(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
     """Base features and hourly labels in one pass, before the complete-row filter."""
+    return _features_and_labels(indexed, horizons).drop(_ORDER)
+
+
+def _features_and_labels(indexed: DataFrame, horizons: int) -> DataFrame:
     # Row-ordered features first: the label frames, ordered by a prefix of the
     # same key, then reuse their sort.
     df = _ordered(indexed)
-    featured = df.select(*indexed.columns, _ORDER, *_feature_columns())
-    cols = [c for c in featured.columns if c != _ORDER]
-    return featured.select(*cols, _label_array(horizons).alias("target_aqi"))
+    featured = df.select(_ORDER, *indexed.columns, *_feature_columns())
+    return featured.select("*", _label_array(horizons).alias("target_aqi"))
 
 
 def multi_horizon(indexed: DataFrame, horizons: int = HORIZONS) -> DataFrame:
     """The training table: features and hourly labels, complete rows only.
 
     The filter runs last, so a row with missing weather still supplies lags,
-    rolling values and labels to its neighbours.
+    rolling values and labels to its neighbours. Of several complete rows of one sensor
+    and hour only the first stays, so these two identify a row.
     """
-    return complete_rows(features_and_labels(indexed, horizons), ("target_aqi",))
+    complete = complete_rows(_features_and_labels(indexed, horizons), ("target_aqi",))
+    earlier = F.lag(_ORDER).over(series_window(KEYS, ROW_ORDER))
+    return complete.withColumn("_earlier", earlier).where(~F.col("_earlier").eqNullSafe(F.col(_ORDER))).drop("_earlier", _ORDER)
 
 
 def spread_labels(df: DataFrame, col: str = "target_aqi", horizons: int = HORIZONS) -> DataFrame:
@@ -117,17 +126,16 @@ def select_by_prefix(df: DataFrame, prefix: str = "target_aqi_") -> DataFrame:
     return df.select(df.colRegex(f"`{re.escape(prefix)}[0-9]+`"))
 
 
-def write_feature_table(df: DataFrame, path: str) -> None:
-    """Write the training table ordered by sensor and local time, replacing it."""
-    df.orderBy("sensor_id", TS).write.mode("overwrite").parquet(path)
-
-
-def survival(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per sensor: rows before and after the complete-row filter."""
-    b = before.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("rows_before"))
-    a = after.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("rows_after"))
-    j = b.join(a, "sensor_id", "left").fillna(0, ["rows_after"])
-    return j.select("sensor_id", "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("dropped"))
+def survival(wide: DataFrame) -> DataFrame:
+    """Per sensor: rows of ``features_and_labels`` before and after the complete-row filter."""
+    numbers = [c for c, kind in wide.dtypes if kind in ("double", "float")]
+    whole = F.forall("target_aqi", lambda x: x.isNotNull())
+    for c in wide.columns:
+        whole = whole & F.col(c).isNotNull() & (~F.isnan(c) if c in numbers else F.lit(True))
+    # Rows that repeat a complete row's hour don't survive either.
+    after = F.count_distinct(F.when(whole, F.col(TS)))
+    counts = wide.groupBy("sensor_id").agg(F.count("*").alias("rows_before"), after.alias("rows_after"))
+    return counts.withColumn("dropped", F.col("rows_before") - F.col("rows_after"))
 
 
 def latest_features(featured: DataFrame, features: list[str] = VIEW_FEATURES) -> DataFrame:
@@ -166,15 +174,19 @@ def horizon_labels(spark: SparkSession, root: str) -> DataFrame:
     return labels(indexed_observations(spark, root))
 
 
-def multi_horizon_features(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship training table: features and 72 hourly labels, complete rows."""
+def training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the training table, computed anew and not stored."""
     return multi_horizon(indexed_observations(spark, root))
 
 
+def multi_horizon_features(spark: SparkSession, root: str) -> DataFrame:
+    """The training table of features and 72 hourly labels, written by sensor and time in place of the former one."""
+    return replace_table(training_rows(spark, root), published_folder(spark, root, "multi_horizon_features"), ["sensor_id", TS])
+
+
 def feature_row_survival(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, rows before and after the complete-row filter."""
-    wide = features_and_labels(indexed_observations(spark, root))
-    return survival(wide, complete_rows(wide, ("target_aqi",)))
+    return survival(features_and_labels(indexed_observations(spark, root)))
 
 
 def feature_null_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -14,11 +14,12 @@ from hazecast.functions.aqi import pm25_to_aqi
 from hazecast.functions.chunks import backfill_windows as chunk_windows
 from hazecast.functions.timeparse import parse_instant, text_form, utc_midnight
 from hazecast.operators.geo import locations_within as nearby_locations, nearest_to
-from hazecast.session import run_folder
+from hazecast.plans.store import current_table, replace_table
+from hazecast.session import published_folder, run_folder
 from hazecast.sources import pages as P
 from hazecast.sources.landed import read_landed
-from hazecast.sources.readings import consolidate_readings, quarantined_lines, readings_in_window, revised_readings, write_readings
-from hazecast.sources.weather import invalid_payloads, weather_history as unzip_weather, weather_in_window, write_weather
+from hazecast.sources.readings import consolidate_readings, quarantined_lines, readings_in_window, revised_readings
+from hazecast.sources.weather import invalid_payloads, weather_history as unzip_weather, weather_in_window
 
 HOUR_MICROS = 3_600_000_000
 
@@ -27,15 +28,14 @@ HOUR_MICROS = 3_600_000_000
 
 
 def publish_readings(spark: SparkSession, chunks: DataFrame, folder: str) -> DataFrame:
-    """Write the consolidated readings and the quarantined lines; return the stored readings."""
-    write_readings(consolidate_readings(chunks), f"{folder}/pm25_readings")
-    quarantined_lines(chunks).write.mode("overwrite").parquet(f"{folder}/pm25_quarantine")
-    return spark.read.parquet(f"{folder}/pm25_readings")
+    """Replace the consolidated readings and the quarantined lines at ``folder``; return the stored readings."""
+    replace_table(quarantined_lines(chunks), f"{folder}/quarantine", ["source_file", "datetime_utc"])
+    return replace_table(consolidate_readings(chunks), f"{folder}/readings", ["sensor_id", "datetime_utc"])
 
 
 def pm25_readings(spark: SparkSession, root: str) -> DataFrame:
     """Consolidated PM2.5 readings: one row per distinct landed line, times parsed."""
-    return publish_readings(spark, read_landed(spark, root, "reading_chunks"), run_folder(spark, "pm25_readings"))
+    return publish_readings(spark, read_landed(spark, root, "reading_chunks"), published_folder(spark, root, "pm25_readings"))
 
 
 def chunk_file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -131,8 +131,11 @@ def sensor_window_scan(
     utc_from: str = "2021-01-01T00:00:00Z",
     utc_to: str = "2021-04-01T00:00:00Z",
 ) -> DataFrame:
-    """Stored readings of one location in a UTC range; the filters reach the Parquet scan."""
-    stored = pm25_readings(spark, root)
+    """Published readings of one location in a UTC range; the filters reach the Parquet scan.
+
+    The readings are sorted by sensor and time, so a scan skips what lies outside. They are published first if they never were.
+    """
+    stored = current_table(spark, published_folder(spark, root, "pm25_readings") + "/readings") or pm25_readings(spark, root)
     return readings_in_window(stored, location_id, utc_from, utc_to)
 
 
@@ -140,15 +143,14 @@ def sensor_window_scan(
 
 
 def publish_weather(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFrame:
-    """Write the weather table and the quarantined payloads; return the stored weather."""
-    write_weather(unzip_weather(payloads), f"{folder}/weather_history")
-    invalid_payloads(payloads).write.mode("overwrite").parquet(f"{folder}/weather_quarantine")
-    return spark.read.parquet(f"{folder}/weather_history")
+    """Replace the weather table and the quarantined payloads at ``folder``; return the stored weather."""
+    replace_table(invalid_payloads(payloads), f"{folder}/quarantine", ["location_id"])
+    return replace_table(unzip_weather(payloads), f"{folder}/weather", ["location_id", "datetime_local"])
 
 
 def weather_history(spark: SparkSession, root: str) -> DataFrame:
     """Hourly weather per location from all valid payloads, deduplicated."""
-    return publish_weather(spark, read_landed(spark, root, "weather_payloads"), run_folder(spark, "weather_history"))
+    return publish_weather(spark, read_landed(spark, root, "weather_payloads"), published_folder(spark, root, "weather_history"))
 
 
 def weather_payload_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -197,8 +199,9 @@ def weather_time_coverage(spark: SparkSession, root: str) -> DataFrame:
 def weather_window_scan(
     spark: SparkSession, root: str, location_id: int = 2178, first_date: str = "2022-11-01", last_date: str = "2022-11-30"
 ) -> DataFrame:
-    """Stored weather of one place on a range of local dates, both included."""
-    return weather_in_window(weather_history(spark, root), location_id, first_date, last_date)
+    """Published weather of one place on a range of local dates, both included; published first if it never was."""
+    stored = current_table(spark, published_folder(spark, root, "weather_history") + "/weather") or weather_history(spark, root)
+    return weather_in_window(stored, location_id, first_date, last_date)
 
 
 # Measurement pages -----------------------------------------------------------------------------

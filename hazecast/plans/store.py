@@ -9,7 +9,8 @@ others, so a reader always sees the last fully written snapshot, a stop in the
 middle of an insert leaves the previous one current, and the cost of an insert
 grows with the buckets it touches, not with the table. Manifest entries are
 one-row JSON tables in numbered folders; the highest committed number is
-current. Inserts replace stored rows of the same primary key and add the
+current. Tables that each run replaces as a whole use the same manifest, with
+one folder per snapshot. Earlier snapshots stay on disk until someone removes them. Inserts replace stored rows of the same primary key and add the
 others; a batch that repeats a key is rejected. A single writer per table is
 assumed.
 """
@@ -54,14 +55,33 @@ def latest_entry(spark: SparkSession, folder: str) -> dict | None:
     entries = _entries(spark, folder)
     if entries is None:
         return None
-    row = entries.orderBy(F.col("sequence").desc()).limit(1).collect()
+    row = entries.orderBy(F.desc("sequence"), F.desc("_metadata.file_path")).limit(1).collect()
     return row[0].asDict(recursive=True) if row else None
 
 
 def commit_entry(spark: SparkSession, folder: str, entry: dict) -> None:
-    """Add a manifest entry under its ``sequence`` number."""
-    seq = entry["sequence"]
-    spark.createDataFrame([entry]).coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}/{seq:010d}")
+    """Add a manifest entry under its ``sequence`` number; of two equal numbers one is current for all readers."""
+    name = f"{entry['sequence']:010d}-{uuid.uuid4().hex}"
+    spark.createDataFrame([entry]).coalesce(1).write.json(f"{folder}/{MANIFEST}/{name}")
+
+
+def replace_table(df: DataFrame, folder: str, order: list[str]) -> DataFrame:
+    """Make ``df``, sorted by ``order``, the current contents of the table at ``folder``; return the stored rows.
+
+    Readers see the former contents until all files are written, also after a stop on the way.
+    """
+    current = latest_entry(df.sparkSession, folder)
+    sequence = current["sequence"] + 1 if current else 1
+    target = f"{folder}/data/{sequence:010d}-{uuid.uuid4().hex}"
+    df.orderBy(*order).write.parquet(target)
+    commit_entry(df.sparkSession, folder, {"sequence": sequence, "path": target, "schema": df.schema.json()})
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def current_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The current contents of the table at ``folder``, if it was ever written."""
+    current = latest_entry(spark, folder)
+    return current and spark.read.schema(T.StructType.fromJson(json.loads(current["schema"]))).parquet(current["path"])
 
 
 @dataclass
@@ -77,6 +97,11 @@ class FeatureTable:
     def manifest(self) -> dict | None:
         return latest_entry(self.spark, self.folder)
 
+    def has_rows(self) -> bool:
+        """Whether anything was ever inserted."""
+        current = self.manifest()
+        return bool(current and current.get("schema"))
+
     def _bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.primary_key[0])), F.lit(self.buckets)).cast("int")
 

@@ -8,6 +8,7 @@ set, so that every executor and every restart sees the same place.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/hazecast/{job}/run-{uuid.uuid4().hex}"
 
 
+def published_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The one place below the shared root of the table ``name`` made from the landed tables in ``root``."""
+    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/hazecast/published/{source}/{name}"
+
+
 def table_path(root: str, name: str) -> str:
     """Path of the landed table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -66,11 +66,6 @@ def consolidate_readings(chunks: DataFrame, keep_text: bool = False) -> DataFram
     )
 
 
-def write_readings(readings: DataFrame, path: str) -> None:
-    """Write the readings table ordered by sensor and UTC time, replacing it."""
-    readings.orderBy("sensor_id", "datetime_utc").write.mode("overwrite").parquet(path)
-
-
 def readings_in_window(readings: DataFrame, location_id: int, utc_from: str, utc_to: str) -> DataFrame:
     """Readings of one location with ``utc_from <= datetime_utc < utc_to``.
 

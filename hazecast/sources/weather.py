@@ -92,11 +92,6 @@ def weather_history(payloads: DataFrame) -> DataFrame:
     return unzip_hourly(payloads).dropDuplicates(WEATHER_COLUMNS)
 
 
-def write_weather(weather: DataFrame, path: str) -> None:
-    """Write the weather table ordered by location and local time, replacing it."""
-    weather.orderBy("location_id", "datetime_local").write.mode("overwrite").parquet(path)
-
-
 def weather_in_window(weather: DataFrame, location_id: int, first_date: str, last_date: str) -> DataFrame:
     """Weather of one location on local dates ``first_date`` to ``last_date``, both included."""
     lo = F.lit(first_date).cast("date").cast("timestamp_ntz")
