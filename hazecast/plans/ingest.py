@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import pm25_to_aqi
 from hazecast.functions.chunks import backfill_windows as chunk_windows
-from hazecast.functions.timeparse import parse_instant, text_form, utc_midnight
+from hazecast.functions.timeparse import parse_instant, parse_mixed_timestamp, text_form, utc_midnight, wall_clock
 from hazecast.operators.geo import locations_within as nearby_locations, nearest_to
 from hazecast.plans.store import current_table, replace_table
 from hazecast.session import published_folder, run_folder
 from hazecast.sources import pages as P
-from hazecast.sources.landed import read_landed
+from hazecast.sources.landed import read_csv_folder, read_landed
 from hazecast.sources.readings import consolidate_readings, quarantined_lines, readings_in_window, revised_readings
 from hazecast.sources.weather import invalid_payloads, weather_history as unzip_weather, weather_in_window
 
@@ -38,6 +38,25 @@ def pm25_readings(spark: SparkSession, root: str) -> DataFrame:
     return publish_readings(spark, read_landed(spark, root, "reading_chunks"), published_folder(spark, root, "pm25_readings"))
 
 
+def consolidate_csv_folder(spark: SparkSession, folder: str, target: str, formats: tuple[str, ...] = ()) -> DataFrame:
+    """Merge a folder of reading files (CSV, columns in any order) into one CSV data set ordered by UTC time.
+
+    Lines equal in all columns are kept once, times compared as text. Then each time is parsed in
+    its own form: ISO, or for local times one of the patterns in ``formats``. Empty values are null. Lines with
+    other time text go to a quarantine. Both tables replace the former ones at ``target``; returns the data set.
+    """
+    lines = read_csv_folder(spark, folder, ["sensor_id", "datetime_utc", "datetime_local", "pm25"]).drop("source_file")
+    lines = lines.withColumn("pm25", F.nanvl(F.col("pm25").try_cast("double"), F.lit(None).cast("double")))
+    lines = lines.withColumn("sensor_id", F.col("sensor_id").try_cast("long")).distinct()
+    timed = lines.withColumn("utc", parse_instant("datetime_utc")).withColumn(
+        "local", F.coalesce(wall_clock("datetime_local"), *[parse_mixed_timestamp("datetime_local", [f]) for f in formats])
+    )
+    bad = (F.col("datetime_utc").isNotNull() & F.col("utc").isNull()) | (F.col("datetime_local").isNotNull() & F.col("local").isNull())
+    replace_table(timed.where(bad).drop("utc", "local"), f"{target}/quarantine", ["sensor_id", "datetime_utc"], "csv")
+    good = timed.where(~bad).select("sensor_id", F.col("utc").alias("datetime_utc"), F.col("local").alias("datetime_local"), "pm25")
+    return replace_table(good, f"{target}/readings", ["datetime_utc", "sensor_id"], "csv")
+
+
 def chunk_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per landed chunk file: lines, repeats, time span, landing span and spill past its chunk."""
     chunks = read_landed(spark, root, "reading_chunks")
@@ -213,22 +232,16 @@ def measurement_page_assembly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_history(spark: SparkSession, pages: DataFrame, sensors: DataFrame, folder: str) -> DataFrame:
-    """Write the history per chunk and one consolidated table; return the consolidated one."""
-    P.write_history(P.pollutant_history(pages, sensors, with_chunk=True), f"{folder}/by_chunk")
-    P.quarantined_results(pages).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    consolidated = P.pollutant_history(pages, sensors)
-    consolidated.orderBy("sensor_id", "datetime_utc").write.mode("overwrite").parquet(f"{folder}/pollutant_history")
-    return spark.read.parquet(f"{folder}/pollutant_history")
+    """Replace the landed chunks of the history at ``folder`` and the one table made from all chunks; return the latter."""
+    chunks = P.write_history(P.pollutant_history(pages, sensors, with_chunk=True), f"{folder}/by_chunk")
+    replace_table(P.quarantined_results(pages), f"{folder}/quarantine", P.REQUEST)
+    return replace_table(chunks.select(*P.HISTORY_COLUMNS).distinct(), f"{folder}/readings", ["sensor_id", "datetime_utc"])
 
 
 def pollutant_history(spark: SparkSession, root: str) -> DataFrame:
     """Timed readings of every sensor from the used pages of its requests."""
-    return publish_history(
-        spark,
-        read_landed(spark, root, "measurement_pages"),
-        read_landed(spark, root, "sensors"),
-        run_folder(spark, "pollutant_history"),
-    )
+    pages, sensors = read_landed(spark, root, "measurement_pages"), read_landed(spark, root, "sensors")
+    return publish_history(spark, pages, sensors, published_folder(spark, root, "pollutant_history"))
 
 
 def chunk_partition_rewrite(spark: SparkSession, root: str, cutoff_utc: str = "2023-01-01T00:00:00Z") -> DataFrame:
@@ -240,13 +253,11 @@ def chunk_partition_rewrite(spark: SparkSession, root: str, cutoff_utc: str = "2
     """
     pages = read_landed(spark, root, "measurement_pages")
     sensors = read_landed(spark, root, "sensors")
-    folder = run_folder(spark, "chunk_partition_rewrite")
-    table = f"{folder}/by_chunk"
+    table = run_folder(spark, "chunk_partition_rewrite")
     cutoff = F.lit(cutoff_utc).cast("timestamp")
     P.write_history(P.pollutant_history(pages.where(F.col("landed_at") < cutoff), sensors, with_chunk=True), table)
     late = pages.where(F.col("landed_at") >= cutoff).select(*P.REQUEST).distinct()
-    P.rewrite_requests(spark, table, pages, sensors, late, f"{folder}/staging")
-    stored = P.read_history(spark, table)
+    stored = P.rewrite_requests(spark, table, pages, sensors, late)
     return stored.select("sensor_id", "chunk_start", "parameter", "datetime_utc", "datetime_local", "value")
 
 

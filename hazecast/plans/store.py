@@ -65,23 +65,69 @@ def commit_entry(spark: SparkSession, folder: str, entry: dict) -> None:
     spark.createDataFrame([entry]).coalesce(1).write.json(f"{folder}/{MANIFEST}/{name}")
 
 
-def replace_table(df: DataFrame, folder: str, order: list[str]) -> DataFrame:
+def _next_data(spark: SparkSession, folder: str) -> tuple[dict, int, str]:
+    """The current manifest entry, the next sequence number and a new folder for its files."""
+    current = latest_entry(spark, folder) or {"sequence": 0}
+    sequence = current["sequence"] + 1
+    return current, sequence, f"{folder}/data/{sequence:010d}-{uuid.uuid4().hex}"
+
+
+def _read(spark: SparkSession, entry: dict, *paths: str) -> DataFrame:
+    schema = T.StructType.fromJson(json.loads(entry["schema"]))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("header", True).format(entry["format"]).load(list(paths))
+
+
+def replace_table(df: DataFrame, folder: str, order: list[str], fmt: str = "parquet") -> DataFrame:
     """Make ``df``, sorted by ``order``, the current contents of the table at ``folder``; return the stored rows.
 
-    Readers see the former contents until all files are written, also after a stop on the way.
+    Readers see the former contents until all files are written, also after a stop on the
+    way. CSV files (``fmt``) get a header each.
     """
-    current = latest_entry(df.sparkSession, folder)
-    sequence = current["sequence"] + 1 if current else 1
-    target = f"{folder}/data/{sequence:010d}-{uuid.uuid4().hex}"
-    df.orderBy(*order).write.parquet(target)
-    commit_entry(df.sparkSession, folder, {"sequence": sequence, "path": target, "schema": df.schema.json()})
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+    spark = df.sparkSession
+    _, sequence, target = _next_data(spark, folder)
+    df.orderBy(*order).write.option("header", True).format(fmt).save(target)
+    entry = {"sequence": sequence, "path": target, "format": fmt, "schema": df.schema.json()}
+    commit_entry(spark, folder, entry)
+    return _read(spark, entry, target)
 
 
 def current_table(spark: SparkSession, folder: str) -> DataFrame | None:
     """The current contents of the table at ``folder``, if it was ever written."""
     current = latest_entry(spark, folder)
-    return current and spark.read.schema(T.StructType.fromJson(json.loads(current["schema"]))).parquet(current["path"])
+    return current and _read(spark, current, current["path"])
+
+
+def replace_chunks(rows: DataFrame, folder: str, column: str, emptied: list | None = None) -> DataFrame:
+    """Replace those chunks of the table at ``folder`` that ``rows`` holds, and return the table.
+
+    A chunk is all rows with one value of ``column``; those listed in ``emptied`` lose their rows if
+    ``rows`` has none for them. Other chunks stay as they are. All changes become visible together when
+    the last file is written, and a stop before that leaves the table as it was.
+    """
+    spark = rows.sparkSession
+    current, sequence, target = _next_data(spark, folder)
+    parted = rows.withColumn(BUCKET, F.col(column).cast("string"))
+    parted.write.partitionBy(BUCKET).parquet(target)
+    # One path per chunk reaches the driver.
+    written = spark.read.schema(parted.schema).parquet(target).select(BUCKET, F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)).distinct()
+    chunks = json.loads(current.get("chunks", "{}"))
+    for chunk in emptied or []:
+        chunks.pop(str(chunk), None)
+    chunks |= dict(map(tuple, written.collect()))
+    entry = {"sequence": sequence, "chunks": json.dumps(chunks), "format": "parquet", "schema": rows.schema.json()}
+    commit_entry(spark, folder, entry)
+    return _read(spark, entry, *chunks.values())
+
+
+def read_chunks(spark: SparkSession, folder: str, only: list | None = None) -> DataFrame | None:
+    """The chunks of the table at ``folder``, or ``only`` the listed ones; None if it was never written."""
+    current = latest_entry(spark, folder)
+    if current is None:
+        return None
+    wanted = None if only is None else {str(chunk) for chunk in only}
+    return _read(spark, current, *[path for chunk, path in json.loads(current["chunks"]).items() if wanted is None or chunk in wanted])
 
 
 @dataclass

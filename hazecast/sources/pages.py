@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.timeparse import parse_instant, wall_clock
+from hazecast.plans.store import read_chunks, replace_chunks
 
 PAGE_SIZE = 1000
 REQUEST = ["sensor_id", "chunk_start"]
@@ -102,43 +103,23 @@ def quarantined_results(pages: DataFrame) -> DataFrame:
     )
 
 
-def write_history(history: DataFrame, path: str) -> None:
-    """Write the history partitioned by chunk start; reruns replace only their chunks."""
-    (
-        history.sortWithinPartitions("chunk_start", "sensor_id", "datetime_utc")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("chunk_start")
-        .parquet(path)
-    )
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The readings of a stored history, without the marks of rewritten chunks."""
-    return spark.read.parquet(path).where("sensor_id IS NOT NULL")
+def write_history(history: DataFrame, path: str) -> DataFrame:
+    """Write a history with its chunks and return the stored one; a rerun replaces only its own chunks."""
+    return replace_chunks(history.sortWithinPartitions("chunk_start", "sensor_id", "datetime_utc"), path, "chunk_start")
 
 
-def rewrite_requests(
-    spark: SparkSession, path: str, pages: DataFrame, sensors: DataFrame, requests: DataFrame, staging: str
-) -> None:
-    """Recompute the given requests from all their pages and replace their rows.
+def rewrite_requests(spark: SparkSession, path: str, pages: DataFrame, sensors: DataFrame, requests: DataFrame) -> DataFrame:
+    """Recompute the given requests from all their pages, replace their rows and return the stored history.
 
-    Only the chunk partitions that hold a reprocessed request are rewritten; in
-    them the rows of other requests are carried over unchanged. The merged
-    partitions are first written to ``staging`` and then to their places. If a run
-    stops during that second write, writing ``staging`` again completes it.
-    Overwriting replaces only partitions that get rows, so each rewritten one also
-    gets a row without a sensor, which ``read_history`` leaves out.
+    Only the chunks that hold a reprocessed request are read and written again; the
+    rows of other requests in them are carried over. A stop at any point leaves the history
+    either as it was or complete, and running the same requests again gives the same rows.
     """
     requests = requests.select(*REQUEST).distinct()
     fresh = pollutant_history(pages.join(requests, REQUEST, "left_semi"), sensors, with_chunk=True)
     # The chunk starts touched are bounded by the months of the history.
     touched = [r[0] for r in requests.select("chunk_start").distinct().collect()]
-    if not touched:
-        return
-    stored = read_history(spark, path).where(F.col("chunk_start").isin(touched))
-    kept = stored.join(requests, REQUEST, "left_anti")
-    marks = requests.select("chunk_start").distinct()
-    merged = kept.unionByName(fresh.select(*kept.columns)).unionByName(marks, allowMissingColumns=True)
-    write_history(merged, staging)
-    write_history(spark.read.parquet(staging), path)
+    stored = read_chunks(spark, path, touched)
+    if stored is not None:
+        fresh = stored.join(requests, REQUEST, "left_anti").select(*fresh.columns).unionByName(fresh)
+    return replace_chunks(fresh.sortWithinPartitions("chunk_start", "sensor_id", "datetime_utc"), path, "chunk_start", touched)

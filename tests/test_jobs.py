@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazecast import schemas
 from hazecast.plans import features, forecast, ingest, observations, profiles
+from hazecast.plans.store import read_chunks
 from hazecast.sources import pages as P
 from hazecast.sources.landed import read_landed
 from hazecast.sources.readings import consolidate_readings
@@ -28,8 +29,7 @@ def test_chunk_rewrite_equals_full_history_and_is_idempotent(spark, scratch, dat
     table = f"{scratch}/by_chunk"
     P.write_history(P.pollutant_history(pages, sensors, with_chunk=True), table)
     late = pages.where(F.col("landed_at") >= F.lit("2023-01-01T00:00:00Z").cast("timestamp")).select(*P.REQUEST).distinct()
-    P.rewrite_requests(spark, table, pages, sensors, late, f"{scratch}/staging")
-    _same(P.read_history(spark, table).select(*got.columns), want)
+    _same(P.rewrite_requests(spark, table, pages, sensors, late).select(*got.columns), want)
 
 
 def test_a_chunk_whose_only_request_lost_its_results_is_emptied(spark, scratch):
@@ -38,10 +38,36 @@ def test_a_chunk_whose_only_request_lost_its_results_is_emptied(spark, scratch):
     request = pages.where("size(results) > 0").select(*P.REQUEST).orderBy(*P.REQUEST).limit(1).collect()[0]
     only = pages.where((F.col("sensor_id") == request["sensor_id"]) & (F.col("chunk_start") == request["chunk_start"]))
     table = f"{scratch}/by_chunk"
-    P.write_history(P.pollutant_history(only, sensors, with_chunk=True), table)
-    assert P.read_history(spark, table).count() > 0
-    P.rewrite_requests(spark, table, only.limit(0), sensors, only.select(*P.REQUEST), f"{scratch}/staging")
-    assert P.read_history(spark, table).count() == 0
+    assert P.write_history(P.pollutant_history(only, sensors, with_chunk=True), table).count() > 0
+    P.rewrite_requests(spark, table, only.limit(0), sensors, only.select(*P.REQUEST))
+    assert read_chunks(spark, table).count() == 0
+
+
+def test_one_row_per_sensor_and_hour_where_weather_repeats_an_hour(spark):
+    root = data_dir("sf0.001")
+    readings = consolidate_readings(read_landed(spark, root, "reading_chunks"))
+    weather = observations.landed_weather(spark, root)
+    # A corrected temperature, made up here, repeats every complete hour.
+    repeated = weather.unionByName(weather.dropna().withColumn("temperature", F.col("temperature") + 1))
+    rows = features.multi_horizon(observations.index_observations(observations.align(readings, repeated)))
+    keys = ["sensor_id", "datetime_local"]
+    assert rows.count() == rows.select(*keys).distinct().count() > 0
+    first = weather.dropna().groupBy("location_id", "datetime_local").agg(F.min("temperature").alias("least"))
+    other = rows.join(first, ["location_id", "datetime_local"]).where("temperature != least")
+    # Only where a series begins can the second copy be the first with 24 rows before it.
+    assert other.count() == other.select("sensor_id").distinct().count()
+
+
+def test_published_tables_are_reused_and_replaced(spark):
+    root = data_dir("sf0.001")
+    first = ingest.pm25_readings(spark, root).inputFiles()
+    window = ingest.sensor_window_scan(spark, root)
+    assert set(window.inputFiles()) <= set(first)
+    again = ingest.pm25_readings(spark, root)
+    assert not set(again.inputFiles()) & set(first)
+    assert set(ingest.sensor_window_scan(spark, root).inputFiles()) <= set(again.inputFiles())
+    view = forecast.training_view(spark, root)
+    assert set(forecast.training_view(spark, root).inputFiles()) == set(view.inputFiles())
 
 
 def test_feature_table_keeps_early_rows_the_full_insert_lacks(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,24 +247,58 @@ def test_feature_table_replace_groups_deletes_and_keeps_others(spark, scratch):
     assert sorted(map(tuple, table.read().collect())) == [(2, "a", 3.0)]
 
 
-def test_csv_chunk_round_trip_aligned_by_name(spark, scratch):
-    from hazecast.sources.landed import read_csv, read_csv_folder, union_chunks, write_chunks, write_csv
-
-    a = spark.createDataFrame([("2024_01", "2024-01-01T00:00:00Z", 1.5)], "chunk string, datetime_utc string, pm25 double")
-    b = spark.createDataFrame([(2.5, "2024-02-01T00:00:00Z", "2024_02")], "pm25 double, datetime_utc string, chunk string")
-    both = union_chunks([a, b.select("pm25", "datetime_utc", "chunk")])
-    assert sorted(r["chunk"] for r in both.collect()) == ["2024_01", "2024_02"]
-    missing = union_chunks([a, spark.createDataFrame([("2024_03",)], "chunk string")])
-    assert missing.where("chunk = '2024_03'").first()["pm25"] is None
-    write_chunks(both, f"{scratch}/chunks", "chunk", fmt="csv")
-    write_chunks(b.withColumn("pm25", F.lit(9.0)), f"{scratch}/chunks", "chunk", fmt="csv")
-    again = spark.read.option("header", False).csv(f"{scratch}/chunks")
-    assert again.count() == 2
-    write_csv(a.select("datetime_utc", "pm25"), f"{scratch}/flat")
-    schema = "datetime_utc string, pm25 double"
-    assert read_csv(spark, f"{scratch}/flat", schema).first()["pm25"] == 1.5
-    folder = read_csv_folder(spark, f"{scratch}/flat", "*.csv", schema)
-    assert folder.first()["source_file"].endswith(".csv")
+def test_csv_files_are_matched_by_column_name(spark, scratch):
+    from hazecast.sources.landed import read_csv, read_csv_folder, write_csv
+
+    a = spark.createDataFrame([("2024-01-01T00:00:00Z", 1.5)], "datetime_utc string, pm25 double")
+    write_csv(a, f"{scratch}/in/plain")
+    write_csv(a.select(F.lit("x").alias("more"), F.lit(2.5).alias("pm25"), "datetime_utc"), f"{scratch}/in/turned round [1]")
+    write_csv(a.select(F.lit("kept").alias("note")), f"{scratch}/in/others")
+    assert read_csv(spark, f"{scratch}/in/plain", "datetime_utc string, pm25 double").first()["pm25"] == 1.5
+    got = read_csv_folder(spark, f"{scratch}/in", ["pm25", "datetime_utc", "absent"])
+    want = [(None, None, None), ("1.5", "2024-01-01T00:00:00Z", None), ("2.5", "2024-01-01T00:00:00Z", None)]
+    assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == sorted(want, key=str)
+    assert got.where("source_file NOT LIKE '%.csv'").count() == 0
+
+
+def test_a_csv_folder_is_merged_once_and_bad_times_are_set_aside(spark, scratch):
+    from hazecast.plans.ingest import consolidate_csv_folder
+    from hazecast.plans.store import current_table
+
+    # Made-up files: reversed columns, repeats across files, a second text form, a local pattern and times that are none.
+    files = {
+        "a.csv": "sensor_id,datetime_utc,datetime_local,pm25\n1,2024-01-01T00:00:00Z,2024-01-01T05:00:00+05:00,7.5\n1,soon,,1\n",
+        "b_rev.csv": "pm25,datetime_local,datetime_utc,sensor_id\n7.5,2024-01-01T05:00:00+05:00,2024-01-01T00:00:00Z,1\n,01/02/2024 05:30,2024-01-01 00:00:00+00:00,1\n3,never,,2\n",
+        "empty.csv": "",
+    }
+    os.makedirs(f"{scratch}/in")
+    for name, text in files.items():
+        with open(f"{scratch}/in/{name}", "w") as out:
+            out.write(text)
+    for _ in range(2):
+        got = consolidate_csv_folder(spark, f"{scratch}/in", f"{scratch}/out", ("MM/dd/yyyy HH:mm",))
+    rows = {(r["sensor_id"], r["datetime_local"], r["pm25"]) for r in got.collect()}
+    assert rows == {(1, dt.datetime(2024, 1, 1, 5), 7.5), (1, dt.datetime(2024, 1, 2, 5, 30), None)} and got.count() == 2
+    assert got.where("datetime_utc = TIMESTAMP'2024-01-01T00:00:00Z'").count() == 2
+    aside = current_table(spark, f"{scratch}/out/quarantine")
+    assert {(r["datetime_utc"], r["datetime_local"]) for r in aside.collect()} == {("soon", None), (None, "never")}
+
+
+def test_a_replaced_chunk_is_seen_whole_or_not_at_all(spark, scratch, monkeypatch):
+    from hazecast.plans import store
+
+    def rows(*found):
+        return spark.createDataFrame(found, "chunk string, v int")
+
+    store.replace_chunks(rows(("a", 1), ("a", 2), ("b", 3)), scratch, "chunk")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "commit_entry", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            store.replace_chunks(rows(("a", 9)), scratch, "chunk", ["b"])
+    assert sorted(map(tuple, store.read_chunks(spark, scratch).collect())) == [("a", 1), ("a", 2), ("b", 3)]
+    store.replace_chunks(rows(("a", 9)), scratch, "chunk", ["b"])
+    assert list(map(tuple, store.read_chunks(spark, scratch).collect())) == [("a", 9)]
+    assert store.read_chunks(spark, scratch, ["b"]).count() == 0
 
 
 def test_mixed_timestamp_formats(spark):
