@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 
 from hazecast.llm import words
 from hazecast.llm.shared import looked_up, stored
-from hazecast.operators.windows import global_positions
 
 #: words in the longest phrase
 DEPTH = 5
 #: bytes a word number takes in a phrase
-_WIDE = 4
+_WIDE = 8
 _BREAKS = b".,;:!?\x0b\x0c\r"
 _LOWER = bytes.maketrans(_BREAKS + bytes(range(65, 91)), b"\n" * len(_BREAKS) + bytes(range(97, 123)))
 _SHARD = "shard long, id int, lang string, word string, n long, bwt binary"
@@ -151,7 +150,7 @@ def _extended(index: pa.Table, frequent: pa.Table) -> pa.Table:
         # A row's phrase without its first word begins at row `rest`: the k-th row of a word follows its k-th place in the BWT.
         rest = np.argsort(bwt, kind="stable").astype(np.int32)
         words_, pairs = frequent.filter(pa.array(is_word)), frequent.filter(pa.array(~is_word))
-        number = np.zeros(bwt.max() + 1, np.uint32)
+        number = np.zeros(bwt.max() + 1, np.uint64)
         number[words_["id"].to_numpy()] = _numbers(words_["phrase"], 1)[:, 0]
         open_ = number[head] > 0
         open_ = linked = open_ & open_[rest]
@@ -170,29 +169,26 @@ def _extended(index: pa.Table, frequent: pa.Table) -> pa.Table:
             keep = open_[start]
             row, phrase = start[keep], []
             for _ in range(depth):
-                phrase.append(number[head[row]])
+                phrase.append(head[row])
                 row = rest[row]
             phrase = np.column_stack(phrase)
             if depth == 2 and pairs.num_rows:
-                known = np.isin(_packed(phrase), _packed(_numbers(pairs["phrase"], 2)))
-                keep[keep] = known
+                order = np.argsort(number)
+                known = order[np.searchsorted(number, _numbers(pairs["phrase"], 2), sorter=order)]
+                keep[keep] = np.isin(phrase @ [len(number), 1], known @ [len(number), 1])
                 open_ = linked = keep[interval - 1]
             else:
-                out.append(_counted(shard[0].as_py(), phrase, size[keep]))
-    return pa.concat_tables(out) if out else _counted(0, np.zeros((0, 1), np.uint32), np.zeros(0, np.int64))
+                out.append(_counted(shard[0].as_py(), number[phrase], size[keep]))
+    return pa.concat_tables(out) if out else _counted(0, np.zeros((0, 1), np.uint64), np.zeros(0, np.int64))
 
 
 def _numbers(phrases: pa.ChunkedArray, depth: int) -> np.ndarray:
-    return np.frombuffer(b"".join(phrases.to_pylist()), ">u4").reshape(-1, depth).astype(np.uint32)
-
-
-def _packed(pairs: np.ndarray) -> np.ndarray:
-    return pairs[:, 0].astype(np.uint64) << np.uint64(32) | pairs[:, 1]
+    return np.frombuffer(b"".join(phrases.to_pylist()), ">u8").reshape(-1, depth).astype(np.uint64)
 
 
 def _counted(shard: int, phrase: np.ndarray, n: np.ndarray) -> pa.Table:
     rows, depth = phrase.shape
-    data = pa.py_buffer(phrase.astype(">u4").tobytes())
+    data = pa.py_buffer(phrase.astype(">u8").tobytes())
     ends = pa.py_buffer((np.arange(rows + 1, dtype=np.int32) * (_WIDE * depth)).tobytes())
     binary = pa.Array.from_buffers(pa.binary(), rows, [None, ends, data])
     return pa.table({"shard": pa.array(np.full(rows, shard)), "phrase": binary, "n": pa.array(n.astype(np.int64))})
@@ -201,30 +197,31 @@ def _counted(shard: int, phrase: np.ndarray, n: np.ndarray) -> pa.Table:
 def frequent_phrases(docs: DataFrame, least: int = 100, shard_words: int = 2_000_000) -> DataFrame:
     """Phrases of 1 to 5 words that occur at least ``least`` times in texts of one language.
 
-    Returns phrase (4 bytes per word, so parts of a phrase are parts of the value), n, and for single
+    Returns phrase (8 bytes per word, so parts of a phrase are parts of the value), n, and for single
     words lang and word, else null. A row with a null phrase holds the number of all words of a lang.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     shards = stored(texts.mapInArrow(_indexed(shard_words), _SHARD), "phrase_indexes")
     index = shards.where("bwt IS NOT NULL").select("shard", "bwt")
     local = shards.where("word IS NOT NULL").select("shard", "id", "lang", "word", "n")
-    vocabulary = stored(local.groupBy("lang", "word").agg(F.sum("n").alias("n")), "vocabulary")
-    numbered = global_positions(vocabulary.where(F.col("n") >= least), "word")
-    number = F.when(F.col("position") < 2**32 - 1, F.col("position") + 1).otherwise(F.raise_error(F.lit("too many frequent words")))
-    numbered = stored(numbered.select("lang", "word", "n", F.unhex(F.lpad(F.hex(number), 8, "0")).alias("phrase")), "frequent_words")
-    words_ = local.drop("n").join(numbered, ["lang", "word"]).select("shard", "id", "phrase")
+    # Summing over a window keeps which shards hold a word or pair; each has one row a shard.
+    same = Window.partitionBy("lang", "word")
+    words_ = local.withColumn("n", F.sum("n").over(same)).where(F.col("n") >= least)
+    words_ = words_.withColumn("number", F.monotonically_increasing_id() + 1).withColumn("number", F.min("number").over(same))
+    words_ = stored(words_.withColumn("phrase", F.unhex(F.lpad(F.hex("number"), 2 * _WIDE, "0"))).drop("number"), "frequent_words")
+    numbered = words_.groupBy("phrase").agg(*[F.first(c).alias(c) for c in ("lang", "word", "n")])
 
     def deeper(frequent: DataFrame) -> DataFrame:
         found = index.groupBy("shard").cogroup(frequent.withColumn("shard", F.col("shard").alias("shard")).groupBy("shard"))
         return found.applyInArrow(_extended, "shard long, phrase binary, n long")
 
-    # Summing pairs over a window keeps which shards hold them; a pair has one row a shard.
+    words_ = words_.select("shard", "id", "phrase")
     pairs = deeper(words_).withColumn("n", F.sum("n").over(Window.partitionBy("phrase"))).where(F.col("n") >= least)
     pairs = stored(pairs, "frequent_pairs")
     known = pairs.select("shard", F.lit(None).cast("int").alias("id"), "phrase")
     longer = deeper(words_.unionByName(known)).groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     phrases = pairs.groupBy("phrase").agg(F.first("n").alias("n")).unionByName(longer)
-    total = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
+    total = local.groupBy("lang").agg(F.sum("n").alias("n"))
     return numbered.unionByName(phrases, True).unionByName(total, True)
 
 
