@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,6 +184,15 @@ def test_describe_interpolated_quartiles(spark):
     assert (r["count"], r["q25"], r["q50"], r["q75"]) == (4, 1.75, 2.5, 4.75)
 
 
+def test_exact_quartiles_over_several_range_partitions(spark):
+    values = spark.range(3001).selectExpr("CAST(id * 7919 % 997 AS DOUBLE) AS a", "IF(id % 3 = 0, 5D, id / 7) AS b", "CAST(NULL AS DOUBLE) AS c")
+    got = {r["column_name"]: r for r in Q.describe_numeric(values).collect()}
+    want = values.select(*[F.percentile(c, F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(c) for c in "abc"]).first()
+    for c in "ab":
+        assert [got[c]["q25"], got[c]["q50"], got[c]["q75"]] == pytest.approx(want[c])
+    assert got["c"]["count"] == 0 and got["c"]["q50"] is None
+
+
 def test_metrics_pooled_rmse_and_mean_r2(spark):
     rows = [(1, float(y), float(y)) for y in (1, 2, 3)] + [(2, float(y), float(y + 2)) for y in (1, 2, 3)]
     scored = spark.createDataFrame(rows, "horizon int, y double, p double").withColumn("split", F.lit("test"))
@@ -206,6 +217,22 @@ def test_haversine_and_neighbours(spark):
     assert d == pytest.approx(111_195.08, rel=1e-6)
 
 
+def test_nearby_locations_in_a_dense_city_equal_brute_force(spark):
+    # Made-up places: a crowded block, a thin suburb and many sensors at one address.
+    rng = random.Random(4)
+    spots = [(24.86 + rng.random() / 400, 67.0 + rng.random() / 400) for _ in range(500)]
+    spots += [(24.7 + rng.random() / 3, 66.9 + rng.random() / 3) for _ in range(60)] + [(24.9, 67.05)] * 40 + [(None, 67.0)]
+    places = spark.createDataFrame([(k, *spot) for k, spot in enumerate(spots)], "location_id long, latitude double, longitude double")
+    other = places.select(F.col("location_id").alias("neighbor_id"), F.col("latitude").alias("b"), F.col("longitude").alias("c"))
+    dist = haversine_m(F.col("latitude"), F.col("longitude"), F.col("b"), F.col("c"))
+    near = places.crossJoin(other).where("location_id != neighbor_id").select("location_id", "neighbor_id", dist.alias("distance_m"))
+    rank = F.row_number().over(Window.partitionBy("location_id").orderBy("distance_m", "neighbor_id"))
+    want = near.where("distance_m <= 9000").withColumn("rank", rank).where("rank <= 7").drop("distance_m")
+    for dense in (20, 10_000):
+        got = locations_within(places, 9000.0, 7, dense=dense).drop("distance_m")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_feature_table_upsert_replaces_keys(spark, scratch):
     table = S.feature_table(spark, scratch, "t", 1, ["k"], "k")
     table.insert(spark.createDataFrame([("k1", "a"), ("k2", "b")], "k string, v string"))
