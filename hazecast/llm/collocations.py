@@ -28,6 +28,8 @@ from hazecast.llm.shared import looked_up, stored
 DEPTH = 5
 #: bytes a word number takes in a phrase
 _WIDE = 8
+#: bytes of text whose words are found at once
+_SCANNED = 1 << 20
 _BREAKS = b".,;:!?\x0b\x0c\r"
 _LOWER = bytes.maketrans(_BREAKS + bytes(range(65, 91)), b"\n" * len(_BREAKS) + bytes(range(97, 123)))
 _SHARD = "shard long, id int, lang string, word string, n long, bwt binary"
@@ -119,17 +121,20 @@ def _indexed(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, k = _Shard(), 0
         name = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            lines, langs = [], []
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
-                for part in _parts(text.encode().translate(_LOWER), 1 << 20):
-                    lines.append(part)
-                    langs.append(lang)
-            for begin, end in words.groups(lines):
-                shard.add(lines[begin:end], langs[begin:end])
+        texts, langs, size = [], [], 0
+        for text, lang in ((t.as_py(), x.as_py()) for batch in batches for t, x in zip(batch["text"], batch["lang"], strict=True)):
+            for part in _parts(text.encode().translate(_LOWER), _SCANNED):
+                texts.append(part)
+                langs.append(lang)
+                size += len(part)
+                if size >= _SCANNED:
+                    shard.add(texts, langs)
+                    texts, langs, size = [], [], 0
                 if shard.size >= limit:
                     yield shard.rows(name + k)
                     shard, k = _Shard(), k + 1
+        if texts:
+            shard.add(texts, langs)
         if shard.size:
             yield shard.rows(name + k)
 
@@ -194,7 +199,7 @@ def _counted(shard: int, phrase: np.ndarray, n: np.ndarray) -> pa.Table:
     return pa.table({"shard": pa.array(np.full(rows, shard)), "phrase": binary, "n": pa.array(n.astype(np.int64))})
 
 
-def frequent_phrases(docs: DataFrame, least: int = 100, shard_words: int = 2_000_000) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = 100, shard_words: int = 1_000_000) -> DataFrame:
     """Phrases of 1 to 5 words that occur at least ``least`` times in texts of one language.
 
     Returns phrase (8 bytes per word, so parts of a phrase are parts of the value), n, and for single
@@ -225,7 +230,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, shard_words: int = 2_000
     return numbered.unionByName(phrases, True).unionByName(total, True)
 
 
-def collocations(docs: DataFrame, least: int = 100, most: int = 2000, inside: int = 100, shard_words: int = 2_000_000) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 100, most: int = 2000, inside: int = 100, shard_words: int = 1_000_000) -> DataFrame:
     """The ``most`` tightest phrases of each language in ``docs`` (text, lang).
 
     A-Z count as a-z. Texts are cut at ``.,;:!?`` and line ends into pieces, and these at blanks and tabs
