@@ -76,47 +76,68 @@ def _slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint32(32 - _SLOT_BITS)).astype(np.intp)
 
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, per_round: int = 1024, at_least: int = 16) -> Grammar:
-    """A Re-Pair grammar of ``ids``, all below ``first_rule``.
+def compress(ids: np.ndarray, first_rule: int, per_round: int = 4096, at_least: int = 16) -> Grammar:
+    """A Re-Pair grammar of ``ids``, all below ``first_rule``, in which no pair is left ``at_least`` times.
 
     Each round replaces up to ``per_round`` of the most frequent pairs. No id is the
-    left of one and the right of another chosen pair, so no two replaced pairs overlap.
+    left of one and the right of another chosen pair, so only pairs of two equal ids can
+    overlap; runs of those are replaced from left to right.
     """
     seq = ids.astype(np.uint32)
     rules: list[tuple[int, int]] = []
     lengths: list[int] = []
-    for _ in range(rounds):
+    every_slot = False
+    while len(seq) > at_least:
         left, right = seq[:-1], seq[1:]
         slot = _slot(left, right)
         count = np.bincount(slot, minlength=1 << _SLOT_BITS)
         often = np.flatnonzero(count >= at_least)
+        if not every_slot and len(often) > per_round:
+            often = often[np.argpartition(-count[often], per_round)[:per_round]]
+        else:
+            every_slot = True
         wanted = np.zeros(1 << _SLOT_BITS, bool)
-        wanted[often[np.argsort(-count[often], kind="stable")[:per_round]]] = True
+        wanted[often] = True
         where = np.flatnonzero(wanted[slot])
         key = left[where].astype(np.uint64) << np.uint64(32) | right[where]
         pairs, often = np.unique(key, return_counts=True)
+        pairs, often = pairs[often >= at_least], often[often >= at_least]
+        pairs = pairs[np.argsort(-often, kind="stable")[:per_round]]
         lefts: set[int] = set()
         rights: set[int] = set()
         chosen = []
-        for i in np.argsort(-often, kind="stable")[: 2 * per_round]:
-            a, b = int(pairs[i]) >> 32, int(pairs[i]) & 0xFFFFFFFF
-            if often[i] >= at_least and a != b and a not in rights and b not in lefts:
+        for pair in pairs.tolist():
+            a, b = pair >> 32, pair & 0xFFFFFFFF
+            if a not in rights and b not in lefts:
                 lefts.add(a)
                 rights.add(b)
-                chosen.append(i)
+                chosen.append((a, b))
         if not chosen:
-            break
-        chosen = np.sort(chosen)
-        for a, b in zip((pairs[chosen] >> np.uint64(32)).tolist(), (pairs[chosen] & np.uint64(0xFFFFFFFF)).tolist()):
+            if every_slot:
+                break
+            # The fullest slots held only rare pairs that share them.
+            every_slot = True
+            continue
+        every_slot = False
+        new = np.array(chosen, np.uint32)
+        # Of chosen pairs that share a slot one is replaced now, the others in a later round.
+        rule_of = np.full(1 << _SLOT_BITS, -1, np.int32)
+        rule_of[_slot(new[:, 0], new[:, 1])] = np.arange(len(new))
+        used = np.unique(rule_of[rule_of >= 0])
+        new = new[used]
+        rule_of[_slot(new[:, 0], new[:, 1])] = np.arange(len(new))
+        place = rule_of[slot[where]]
+        hit = (place >= 0) & ((new[:, 0].astype(np.uint64) << np.uint64(32) | new[:, 1])[place] == key)
+        at, place = where[hit], place[hit]
+        # Neighbouring places can only belong to one run of equal ids: take every other one.
+        index = np.arange(len(at))
+        begins = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) == 1, 0, index))
+        first = (index - begins) % 2 == 0
+        at, place = at[first], place[first]
+        seq[at] = first_rule + len(rules) + place
+        for a, b in new.tolist():
             rules.append((a, b))
             lengths.append(sum(lengths[x - first_rule] if x >= first_rule else 1 for x in (a, b)))
-        replaced = pairs[chosen]
-        rule_of = np.zeros(1 << _SLOT_BITS, np.int32)
-        rule_of[_slot((replaced >> np.uint64(32)).astype(np.uint32), replaced.astype(np.uint32))] = np.arange(len(chosen))
-        place = rule_of[slot[where]]
-        hit = replaced[place] == key
-        at = where[hit]
-        seq[at] = first_rule + len(rules) - len(chosen) + place[hit]
         keep = np.ones(len(seq), bool)
         keep[at + 1] = False
         seq = seq[keep]
@@ -171,9 +192,10 @@ def _grammar(row) -> Grammar:
     return Grammar(row.first_rule, np.frombuffer(row.rules, "<u4").reshape(-1, 2), lengths, np.frombuffer(row.symbols, f"<u{row.width}"))
 
 
-def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, with_ids: bool = True, only: list[int] | None = None) -> DataFrame:
     """The documents of a token file set: doc_id, start (ids before it), n_tokens, ids_crc32 and, if wanted, ids.
 
+    With ``only``, a short list of doc_ids, no more than the ids of those documents are decoded.
     ids_crc32 is the checksum of the ids as little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.schema(_SCHEMA).parquet(path)
@@ -182,15 +204,23 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     parts = parts.select("part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
     # One row for each task that wrote, so the table stays small at any input size.
     placed = blocks.join(F.broadcast(parts), "part")
+    if only is not None:
+        placed = placed.where(F.arrays_overlap("doc_ids", F.lit(only).cast("array<long>")))
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids = _grammar(row).decode().astype("<u4")
+                grammar, doc_ids = _grammar(row), np.asarray(row.doc_ids)
                 size = np.asarray(row.doc_tokens, np.int64)
                 stop = np.cumsum(size)
-                texts = [ids[a:b] for a, b in zip(stop - size, stop)]
-                out = {"doc_id": row.doc_ids, "start": row.before + row.start + stop - size, "n_tokens": size}
+                if only is None:
+                    ids = grammar.decode().astype("<u4")
+                    texts = [ids[a:b] for a, b in zip(stop - size, stop)]
+                else:
+                    asked = np.isin(doc_ids, only)
+                    doc_ids, size, stop = doc_ids[asked], size[asked], stop[asked]
+                    texts = [grammar.decode(a, b).astype("<u4") for a, b in zip(stop - size, stop)]
+                out = {"doc_id": doc_ids, "start": row.before + row.start + stop - size, "n_tokens": size}
                 out["ids_crc32"] = [zlib.crc32(t.tobytes()) for t in texts]
                 if with_ids:
                     out["ids"] = [t.astype(np.int64) for t in texts]
