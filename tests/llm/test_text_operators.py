@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -159,6 +160,8 @@ def test_token_files_round_trip(spark, docs, texts, nothing, tmp_path):
         assert (r["ids"], r["start"]) == (ids, at)
         assert r["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
         at += len(ids)
+    some = token_files.read_tokens(spark, f"{tmp_path}/t", only=[0, 6, 9000, 77]).collect()
+    assert {r["doc_id"]: r["ids"] for r in some} == {i: [*whole.encode(texts[i] or "", add_special_tokens=False).ids, 0] for i in (0, 6, 9000)}
     token_files.write_tokens(nothing, f"{tmp_path}/none", source)
     assert token_files.read_tokens(spark, f"{tmp_path}/none").count() == 0
 
@@ -172,6 +175,20 @@ def test_grammar_decodes_at_any_place():
         assert (grammar.decode(start, stop) == ids[start:stop]).all()
 
 
+@pytest.mark.parametrize(("kinds", "size"), [(1, 0), (1, 1), (1, 5000), (2, 5000), (3, 17), (40, 5000)])
+def test_grammar_leaves_no_frequent_pair(kinds, size):
+    """Runs of equal ids included."""
+    ids = np.random.default_rng(size).integers(0, kinds, size).astype(np.uint32)
+    grammar = token_files.compress(ids, 50, at_least=8)
+    assert (grammar.decode() == ids).all()
+    left: Counter = Counter()
+    last = None
+    for pair in zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist()):
+        last = None if pair == last and pair[0] == pair[1] else pair  # within a run every other pair counts
+        left[pair] += last is not None
+    assert max(left.values(), default=0) < 8
+
+
 def test_packing_places_every_id_once(docs, texts, nothing):
     rows = packing.packed(docs.unionAll(docs.where("doc_id = 6")), bpe.definition(), window=256).collect()
     encoder = bpe.Encoder(bpe.definition())
@@ -227,6 +244,38 @@ def test_main_text_leaves_out_all_but_the_article(spark):
     assert main_text.main_texts(pages.limit(0), {}).count() == 0
 
 
+@pytest.mark.parametrize(
+    "around",
+    ["<div class='content no-sidebar'>{}</div>", "<div class='post comments-open'>{}</div>", "<div id=related-work>{}</div>", "<form>{}</form>",
+     "<form action=x><div class='content no-sidebar'>{}<div class=comments><p>Nice post, thank you</div></div></form>"],
+)
+def test_main_text_stays_inside_elements_named_like_menus(around):
+    text = prose(random.Random(1), 90)
+    page = "<body><nav>Menu</nav>" + around.format(f"<h1>Title</h1><p>{text}</p><div class=ad>Buy now</div>") + "<footer>End</footer>"
+    assert main_text.extract(page, {"p": 0.1, "h1": 0.1, "div": 1.0}) == f"Title {text}"
+
+
+def test_main_text_is_the_best_run_of_all():
+    """Compared with the sums of every run of texts and tags."""
+    rng = random.Random(5)
+    cost = {"p": 0.37, "a": 2.11, "li": 1.53, "b": 0.013}
+    for _ in range(60):
+        tags = [rng.choice("p a li b".split()) for _ in range(rng.randrange(1, 25))]
+        page = "".join(f"<{t}>{prose(rng, rng.randrange(6))}</{t}>" for t in tags)
+        steps = [(-cost[name] if name else len(text.split()), text) for name, text, _, _ in main_text.tokens(page)]
+        runs = [(sum(v for v, _ in steps[i:j]), i, j) for i in range(len(steps)) for j in range(i + 1, len(steps) + 1)]
+        best, i, j = max(runs)
+        want = "".join(t for _, t in steps[i:j]) if best > 0 else ""
+        assert main_text.extract(page, cost).replace(" ", "") == want.replace(" ", "")
+
+
+@pytest.mark.parametrize("page", ["<a " * 200_000, "<a '\"" * 100_000 + ">", "<script " * 100_000, "<div>" * 100_000 + "</p>" * 100_000, "<!--" * 100_000])
+def test_main_text_of_broken_pages_takes_linear_time(page):
+    began = time.process_time()
+    main_text.extract(page, {})
+    assert time.process_time() - began < 10
+
+
 def test_clauses_weigh_denied_and_reported_insults_less():
     grammar = toxicity.Grammar()
     kinds = {"you are an idiot": "aimed", "what an idiot": "insult", "you are not an idiot": "denied", "she said he is an idiot": "reported", "I will hurt you": "threat", "a kind word": ""}
