@@ -146,7 +146,7 @@ def tokens(page: str) -> list[Token]:
 def extract(page: str | None, cost: dict[str, float], usual: float = 1.0) -> str:
     """The text of the best run of ``page``: character references decoded, white space single, blocks joined by a blank.
 
-    ``cost`` is what a tag takes from the sum, ``usual`` what an unknown one takes. A null or
+    ``cost`` is what a tag takes from the sum, ``usual`` what an unknown one takes. Of equal runs the first counts. A null or
     empty page, or one without text, gives an empty string.
     """
     parts, best, total, begin, span = [], 0.0, 0.0, 0, (0, 0)

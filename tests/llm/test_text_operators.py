@@ -264,7 +264,7 @@ def test_main_text_is_the_best_run_of_all():
         page = "".join(f"<{t}>{prose(rng, rng.randrange(6))}</{t}>" for t in tags)
         steps = [(-cost[name] if name else len(text.split()), text) for name, text, _, _ in main_text.tokens(page)]
         runs = [(sum(v for v, _ in steps[i:j]), i, j) for i in range(len(steps)) for j in range(i + 1, len(steps) + 1)]
-        best, i, j = max(runs)
+        best, i, j = max(runs, key=lambda run: (round(run[0], 6), -run[1]))
         want = "".join(t for _, t in steps[i:j]) if best > 0 else ""
         assert main_text.extract(page, cost).replace(" ", "") == want.replace(" ", "")
 
