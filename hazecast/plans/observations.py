@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import pm25_to_aqi
 from hazecast.operators.asof import asof_nearest
+from hazecast.plans.store import replace_table
 from hazecast.schemas import WEATHER_MEASURES
+from hazecast.session import published_folder
 from hazecast.sources.landed import read_landed
 from hazecast.sources.readings import consolidate_readings
 from hazecast.sources.weather import weather_history
@@ -101,24 +103,38 @@ def landed_weather(spark: SparkSession, root: str) -> DataFrame:
     return weather_history(read_landed(spark, root, "weather_payloads"))
 
 
-def aligned_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Weather hours of every PM2.5 series with their nearest reading."""
+def landed_alignment(spark: SparkSession, root: str) -> DataFrame:
     return align(landed_readings(spark, root), landed_weather(spark, root))
 
 
+def unplaced_readings(readings: DataFrame) -> DataFrame:
+    """Readings without a local time, which no weather hour can match."""
+    return readings.where(F.col("datetime_local").isNull())
+
+
+def aligned_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Weather hours of every PM2.5 series with their nearest reading.
+
+    Readings without a local time are set aside in the published table ``unplaced_readings``.
+    """
+    folder = published_folder(spark, root, "unplaced_readings")
+    replace_table(unplaced_readings(landed_readings(spark, root)), folder, ["sensor_id", "datetime_utc"])
+    return landed_alignment(spark, root)
+
+
 def indexed_observations(spark: SparkSession, root: str) -> DataFrame:
     """Aligned observations with a PM2.5 value and a valid AQI."""
-    return index_observations(aligned_observations(spark, root))
+    return index_observations(landed_alignment(spark, root))
 
 
 def missing_aqi_rows(spark: SparkSession, root: str) -> DataFrame:
     """Aligned observations whose PM2.5 has no valid AQI."""
-    return missing_aqi(aligned_observations(spark, root))
+    return missing_aqi(landed_alignment(spark, root))
 
 
 def alignment_match_report(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, weather hours with and without a PM2.5 reading."""
-    return match_report(aligned_observations(spark, root))
+    return match_report(landed_alignment(spark, root))
 
 
 def first_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
