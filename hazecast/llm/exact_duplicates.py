@@ -34,7 +34,7 @@ def _merger(largest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = pa.Table.from_batches([batch])
+            table = pa.table(batch.columns, batch.schema.names)  # all columns nullable, like those held
             if held is not None:
                 table = pa.concat_tables([held, table])
             digest = table["digest"].combine_chunks().cast(pa.binary(32))

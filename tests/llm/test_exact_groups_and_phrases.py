@@ -43,6 +43,12 @@ def test_exact_duplicates_after_normalising_and_without_rows(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_exact_duplicates_merge_runs_longer_than_a_batch(spark):
+    docs = spark.range(0, 25_000, numPartitions=2).select(F.col("id").alias("doc_id"), (F.col("id") % 24_000).cast("string").alias("text"))
+    got = exact_duplicates(docs).groupBy("group_size").agg(F.count("*"), F.count_if("kept")).collect()
+    assert {tuple(r) for r in got} == {(1, 23_000, 23_000), (2, 2_000, 1_000)}
+
+
 def conversations(rng: random.Random) -> dict[int, list[tuple[str, str]]]:
     """Chats made up for the test: few openings, many repeats, some without turns."""
     out = {}
