@@ -94,6 +94,14 @@ def test_asof_equal_right_times_use_preference(spark):
     assert _asof(spark, [60, 160, 260], [(50, 1.0), (50, 2.0), (160, 3.0), (160, 4.0), (270, 5.0), (270, 6.0)]) == [2.0, 4.0, 6.0]
 
 
+def test_asof_sends_neither_side_to_every_task(spark):
+    # Rows unpacked from short arrays look few to the optimiser, which would broadcast them.
+    right = spark.range(1).select(F.lit(1).alias("k"), F.explode(F.sequence(F.lit(1), F.lit(90))).alias("rt"))
+    out = asof_nearest(spark.range(50).select(F.lit(1).alias("k"), F.col("id").alias("t")), right, ["k"], "t", "rt", ["rt"])
+    assert out.count() == 50
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def _series(spark, hours, values):
     return spark.createDataFrame(
         [(1, BASE + dt.timedelta(hours=h), v) for h, v in zip(hours, values)], "k long, t timestamp_ntz, aqi int"
