@@ -102,6 +102,26 @@ def test_asof_sends_neither_side_to_every_task(spark):
     assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
 
 
+def test_alignment_moves_weather_hours_once(spark):
+    from hazecast.plans.observations import align
+    from hazecast.schemas import WEATHER_MEASURES
+
+    readings = spark.createDataFrame(
+        [(1, 7, BASE, _at(m), float(m)) for m in (0, 0, 70)], "location_id long, sensor_id long, datetime_utc timestamp, datetime_local timestamp_ntz, pm25 double"
+    )
+    weather = spark.createDataFrame([(1, _at(60 * h)) for h in range(-2, 4)], "location_id long, datetime_local timestamp_ntz")
+    weather = weather.select("*", *[F.lit(1.0).alias(c) for c in WEATHER_MEASURES])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # plan as for large tables
+    try:
+        aligned = align(readings, weather)
+        plan = aligned._jdf.queryExecution().executedPlan().toString()
+        assert [r["pm25"] for r in aligned.orderBy("datetime_local").collect()] == [0.0, 70.0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2  # one for the sensors' spans
+
+
 def _series(spark, hours, values):
     return spark.createDataFrame(
         [(1, BASE + dt.timedelta(hours=h), v) for h, v in zip(hours, values)], "k long, t timestamp_ntz, aqi int"
