@@ -19,7 +19,7 @@ from hazecast.operators import quality as Q
 from hazecast.operators.asof import asof_nearest
 from hazecast.operators.geo import haversine_m, locations_within
 from hazecast.operators.split import chronological_split
-from hazecast.operators.windows import hourly_labels, lag_columns, rolling_columns
+from hazecast.operators.windows import hourly_labels, lag_columns, rolling_columns, with_hourly_labels
 from hazecast.plans import store as S
 from hazecast.sources import pages as P
 
@@ -136,6 +136,22 @@ def test_lags_count_rows_and_labels_count_hours(spark):
     assert [r["y"][1] for r in out] == [None, 40, None]
 
 
+def test_labels_come_from_the_hours_of_following_days(spark):
+    # A made-up series around 1970 with a gap of days, a repeated hour and a time on the half hour.
+    minutes = [60 * h for h in (*range(-30, 5), 90, 90, 91)] + [30]
+    rows = [(1, dt.datetime(1970, 1, 1) + dt.timedelta(minutes=m), m, i % 5 != 0) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, v int, keep boolean").repartition("k")
+    known = set(minutes)
+    expected = sorted((m, [m + 60 * h if m + 60 * h in known else None for h in range(1, 101)]) for m in minutes)
+    out = with_hourly_labels(df.drop("keep"), "v", ["k"], "t", 100, "y")
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["v"], r["y"]) for r in out.collect()) == expected
+    assert out.columns == ["k", "t", "v", "y"]
+    kept = with_hourly_labels(df, "v", ["k"], "t", 100, "y", keep="keep").collect()
+    by_value = dict(expected)
+    assert sorted((r["v"], r["y"]) for r in kept) == sorted((m, by_value[m]) for _, _, m, keep in rows if keep)
+
+
 def test_rolling_std_needs_full_frame_and_is_zero_when_constant(spark):
     df = spark.createDataFrame(
         [(1, i, v) for i, v in enumerate([1, 2, 4, None, 5, 5, 5])], "k long, o long, aqi int"
