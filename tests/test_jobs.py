@@ -58,6 +58,14 @@ def test_one_row_per_sensor_and_hour_where_weather_repeats_an_hour(spark):
     assert other.count() == other.select("sensor_id").distinct().count()
 
 
+def test_bare_training_rows_are_those_of_the_whole_table(spark):
+    root = data_dir("sf0.001")
+    columns = [*features.BARE, "target_aqi"]
+    bare, whole = features.training_rows(spark, root, features.BARE), features.training_rows(spark, root).select(*columns)
+    assert bare.columns == columns
+    assert sorted(map(tuple, bare.collect())) == sorted(map(tuple, whole.collect())) != []
+
+
 def test_published_tables_are_reused_and_replaced(spark):
     root = data_dir("sf0.001")
     first = ingest.pm25_readings(spark, root).inputFiles()
