@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hazecast.functions import with_computed
 from hazecast.functions.aqi import pm25_to_aqi
 from hazecast.functions.chunks import backfill_windows
 from hazecast.functions.timeparse import calendar_parts, parse_instant, wall_clock
@@ -161,6 +162,21 @@ def test_rolling_std_needs_full_frame_and_is_zero_when_constant(spark):
     assert stds == [None, None, 1.527525, None, None, None, 0.0]
 
 
+def test_matched_times_and_index_are_computed_once_for_all_filters(spark):
+    from hazecast.plans.observations import index_observations
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k long, v string")
+    found = with_computed(df, h=F.sha2("v", 256)).where("h IS NOT NULL AND h != 'x' AND length(h) > 3")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("sha2(") == 1
+    assert [r["k"] for r in found.collect()] == [1]
+    assert with_computed(df, h=F.sha2("v", 256)).count() == 2
+    left = spark.createDataFrame([(1, _at(0)), (1, _at(60))], "k long, t timestamp_ntz")
+    right = spark.createDataFrame([(1, _at(5), 12.0), (1, _at(58), 12.05)], "k long, r timestamp_ntz, pm25 double")
+    indexed = index_observations(asof_nearest(left, right, ["k"], "t", "r", ["pm25"]))
+    assert indexed._jdf.queryExecution().optimizedPlan().toString().count("rint(") == 7  # one for each band
+    assert [(r["t"], r["aqi"]) for r in indexed.collect()] == [(_at(0), 50)]
+
+
 def test_complete_rows_drop_nulls_nan_and_null_labels(spark):
     from hazecast.plans.features import complete_rows
 
