@@ -162,6 +162,15 @@ def test_rolling_std_needs_full_frame_and_is_zero_when_constant(spark):
     assert stds == [None, None, 1.527525, None, None, None, 0.0]
 
 
+def test_rolling_values_of_whole_numbers_equal_those_of_plain_frames(spark):
+    values = [random.Random(k).choice([None, *range(0, 501, 7)]) for k in range(60)] + [500] * 30
+    df = spark.createDataFrame([(i % 2, i, v) for i, v in enumerate(values)], "k long, o long, aqi int")
+    plain, sums = (df.select("o", *rolling_columns("aqi", ["k"], "o", (2, 6), whole=whole)).orderBy("o").collect() for whole in (False, True))
+    assert [[v is None for v in r] for r in sums] == [[v is None for v in r] for r in plain]
+    assert [v for r in sums for v in r if v is not None] == pytest.approx([v for r in plain for v in r if v is not None], rel=1e-12)
+    assert sums[-1]["aqi_std_6"] == 0.0
+
+
 def test_matched_times_and_index_are_computed_once_for_all_filters(spark):
     from hazecast.plans.observations import index_observations
 
@@ -177,6 +186,13 @@ def test_matched_times_and_index_are_computed_once_for_all_filters(spark):
     assert [(r["t"], r["aqi"]) for r in indexed.collect()] == [(_at(0), 50)]
 
 
+def test_training_rows_need_every_label(spark):
+    from hazecast.plans.features import _all_labelled
+
+    df = spark.createDataFrame([(1, [0, 500]), (2, [3, None]), (3, [None, None])], "k long, target_aqi array<int>")
+    assert [r["k"] for r in df.where(_all_labelled()).collect()] == [1]
+
+
 def test_complete_rows_drop_nulls_nan_and_null_labels(spark):
     from hazecast.plans.features import complete_rows
 
