@@ -269,6 +269,18 @@ def test_exact_quartiles_over_several_range_partitions(spark):
     assert got["c"]["count"] == 0 and got["c"]["q50"] is None
 
 
+def test_exact_summary_takes_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(v):
+        read.add(1)
+        return v / 2
+
+    r = Q.describe_numeric(spark.range(1, 41).select(F.udf(noted, "double")("id").alias("v"))).first()
+    assert read.value == 40
+    assert (r["count"], r["mean"], r["min"], r["max"]) == (40, 10.25, 0.5, 20.0) and r["std"] == pytest.approx(5.845226)
+
+
 def test_metrics_pooled_rmse_and_mean_r2(spark):
     rows = [(1, float(y), float(y)) for y in (1, 2, 3)] + [(2, float(y), float(y + 2)) for y in (1, 2, 3)]
     scored = spark.createDataFrame(rows, "horizon int, y double, p double").withColumn("split", F.lit("test"))
